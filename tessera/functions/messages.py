@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 # Bare NaN and Infinity tokens in value position. Spark's JSON reader accepts
 # them as numbers; the object check below sees them as null.
@@ -33,25 +33,37 @@ def _wrong_type(text: Column, name: str, kind: str) -> Column:
     return text.rlike(key + '"')
 
 
-def json_fields(text: Column, schema: StructType) -> list[Column]:
-    """One column per schema field, typed strictly.
+CORRUPT = "_corrupt"
 
-    Unknown fields are ignored and a missing field is NULL. A field whose JSON
-    token has the wrong kind is NULL as well: a quoted number where a number
-    is expected, or a number where text is expected. The bare ``NaN`` token
-    reads as NaN.
+
+def decode_json(df: DataFrame, text: str, schema: StructType, accepted: str = "accepted") -> DataFrame:
+    """Add one strictly typed column per schema field and an ``accepted`` flag.
+
+    ``accepted`` is true when the text is one complete JSON object. Unknown
+    fields are ignored and a missing field is NULL. A field whose JSON token
+    has the wrong kind is NULL as well: a quoted number where a number is
+    expected, or a number where text is expected. The bare ``NaN`` token
+    reads as NaN. Fields of rejected rows are NULL.
+
+    The JSON is parsed once per row. Only rows the parser marks as corrupt,
+    which includes rows with a wrongly typed field, are checked again.
     """
-    parsed = F.from_json(text, schema)
+    with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
+    parsed = df.withColumn("_json", F.from_json(
+        F.col(text), with_corrupt, {"columnNameOfCorruptRecord": CORRUPT}))
+    raw = F.col(text)
+    ok = F.col("_json").isNotNull() & (F.col("_json." + CORRUPT).isNull() | is_json_object(raw))
     cols = []
     for f in schema.fields:
-        c = parsed[f.name]
+        c = F.col("_json." + f.name)
         if isinstance(f.dataType, StringType):
             suspicious = c.rlike("^[-0-9tf\\[{]")
-            c = F.when(suspicious & _wrong_type(text, f.name, "text"), F.lit(None)).otherwise(c)
+            c = F.when(suspicious & _wrong_type(raw, f.name, "text"), F.lit(None)).otherwise(c)
         elif isinstance(f.dataType, (DoubleType, FloatType)):
-            c = F.when(F.isnan(c) & _wrong_type(text, f.name, "number"), F.lit(None)).otherwise(c)
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return cols
+            c = F.when(F.isnan(c) & _wrong_type(raw, f.name, "number"), F.lit(None)).otherwise(c)
+        cols.append(F.when(F.col(accepted), c).cast(f.dataType).alias(f.name))
+    return (parsed.withColumn(accepted, F.coalesce(ok, F.lit(False)))
+            .select(*[F.col("`" + c + "`") for c in df.columns], accepted, *cols))
 
 
 def json_value(*cols: Column | str) -> Column:
