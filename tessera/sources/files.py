@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # CSV options that keep text exactly as written: outer spaces survive, an
-# empty quoted field stays an empty string and only an unquoted empty field
-# is NULL. Values may span lines (profile descriptions hold newlines).
+# empty field stays an empty string and NULL is written as \N (the usual
+# marker of database dumps). Values may span lines; quotes are doubled.
 CSV_TEXT_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -42,6 +43,22 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
+def csv_scan_declared(spark: SparkSession, path: str, declared: StructType | None = None,
+                      **options: str) -> DataFrame:
+    """Read CSV with inferred types, except where ``declared`` names a column's type.
+
+    Inference runs first; each column the declared schema knows is then read
+    as that type straight from the text, so ``True`` stays text in a text
+    column and an id column stays 64-bit even when its values fit 32 bits.
+    """
+    inferred = csv_scan(spark, path, **options).schema
+    if declared is None:
+        return csv_scan(spark, path, schema=inferred, **options)
+    known = {f.name: f for f in declared.fields}
+    merged = StructType([known.get(f.name, f) for f in inferred.fields])
+    return csv_scan(spark, path, schema=merged, **options)
+
+
 def csv_write(df: DataFrame, path: str, **options: str) -> None:
     """Write CSV with a header that :func:`csv_scan` reads back unchanged."""
     df.write.mode("overwrite").options(**{**CSV_TEXT_OPTIONS, **options}).csv(path)
