@@ -30,8 +30,11 @@ HOLDOUT_EVERY = 5
 
 
 def won_medal(medal) -> F.Column:
-    """A medal of any spelling: gold, silver or bronze after trimming, in any case."""
-    return F.lower(F.trim(medal)).isin("gold", "silver", "bronze")
+    """A medal of any spelling: gold, silver or bronze after trimming, in any case.
+
+    A missing medal is no medal, so the result is never NULL.
+    """
+    return F.coalesce(F.lower(F.trim(medal)).isin("gold", "silver", "bronze"), F.lit(False))
 
 
 def athlete_history(results: DataFrame) -> DataFrame:
