@@ -15,20 +15,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tessera.functions.time import now_literal
 from tessera.operators.cleaning import clean_measures, scrub_strings
+from tessera.session import new_work_dir
 from tessera.sources.files import csv_scan_declared, parquet_overwrite
 
+def _schema(fields: list[tuple[str, object]]) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in fields])
+
+
 # Table definitions of the two bronze tables.
-ATHLETE_BIO_SCHEMA = StructType.fromDDL(
-    "athlete_id BIGINT, name STRING, sex STRING, born STRING, height STRING, weight STRING, "
-    "country STRING, country_noc STRING, description STRING, special_notes STRING")
-EVENT_RESULTS_SCHEMA = StructType.fromDDL(
-    "edition STRING, edition_id INT, country_noc STRING, sport STRING, event STRING, "
-    "result_id BIGINT, athlete STRING, athlete_id BIGINT, pos STRING, medal STRING, "
-    "is_team_sport STRING")
+ATHLETE_BIO_SCHEMA = _schema([
+    ("athlete_id", LongType()), ("name", StringType()), ("sex", StringType()), ("born", StringType()),
+    ("height", StringType()), ("weight", StringType()), ("country", StringType()),
+    ("country_noc", StringType()), ("description", StringType()), ("special_notes", StringType())])
+EVENT_RESULTS_SCHEMA = _schema([
+    ("edition", StringType()), ("edition_id", IntegerType()), ("country_noc", StringType()),
+    ("sport", StringType()), ("event", StringType()), ("result_id", LongType()),
+    ("athlete", StringType()), ("athlete_id", LongType()), ("pos", StringType()),
+    ("medal", StringType()), ("is_team_sport", StringType())])
 
 LAKE_TABLES = {"athlete_bio": ATHLETE_BIO_SCHEMA, "athlete_event_results": EVENT_RESULTS_SCHEMA}
 
@@ -87,20 +94,17 @@ def refresh_lake(spark: SparkSession, landing_dir: str, lake_root: str, now=None
 
 def run_silver_athlete_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver profiles from the bronze profile table in ``tables_dir``."""
-    from tessera.session import new_work_dir
     return to_silver(spark, f"{tables_dir.rstrip('/')}/athlete_bio.parquet",
                      new_work_dir(spark, "silver_athlete_bio"))
 
 
 def run_silver_event_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tessera.session import new_work_dir
     return to_silver(spark, f"{tables_dir.rstrip('/')}/athlete_event_results.parquet",
                      new_work_dir(spark, "silver_event_results"))
 
 
 def run_gold_athlete_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver and gold layers from the bronze tables in ``tables_dir``."""
-    from tessera.session import new_work_dir
     root = new_work_dir(spark, "lake")
     for table in LAKE_TABLES:
         to_silver(spark, f"{tables_dir.rstrip('/')}/{table}.parquet", f"{root}/silver/{table}")

@@ -11,14 +11,15 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.functions.text import MEDALS
 from tessera.functions.time import now_literal
 from tessera.operators.aggregates import last_by
 from tessera.sources.files import read_table
 
-LOG_SCHEMA = StructType.fromDDL("id BIGINT, medal_type STRING, count INT, created_at TIMESTAMP")
+LOG_SCHEMA = StructType([StructField("id", LongType()), StructField("medal_type", StringType()),
+                         StructField("count", IntegerType()), StructField("created_at", TimestampType())])
 
 
 def ensure_log_table(spark: SparkSession, name: str, location: str) -> DataFrame:
