@@ -144,7 +144,7 @@ def run_bio_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Cleaning of the profile table, as SQL: repeats removed over all columns,
 # blank measures dropped, commas in weight made dots, both parsed, NaN and
 # implausible values dropped.
-_CLEAN_BIO_CTE = """
+CLEAN_BIO_CTE = """
 d AS (SELECT DISTINCT * FROM athlete_bio),
 m AS (SELECT *, TRY_CAST(height AS DOUBLE) AS h, TRY_CAST(replace(weight, ',', '.') AS DOUBLE) AS w,
              (height IS NULL OR trim(height) = '' OR weight IS NULL OR trim(weight) = '') AS blank
@@ -162,18 +162,18 @@ SELECT *, CASE WHEN medal IS NULL OR trim(medal) = '' OR lower(trim(medal)) = 'n
                ELSE medal END AS medal_type FROM athlete_event_results
 """
 
-CLEAN_ATHLETE_BIO_SQL = "WITH " + _CLEAN_BIO_CTE + "SELECT * FROM clean_bio"
+CLEAN_ATHLETE_BIO_SQL = "WITH " + CLEAN_BIO_CTE + "SELECT * FROM clean_bio"
 
-BIO_QUARANTINE_SQL = "WITH " + _CLEAN_BIO_CTE + """
+BIO_QUARANTINE_SQL = "WITH " + CLEAN_BIO_CTE + """
 SELECT athlete_id, height, weight, reason FROM r WHERE reason IS NOT NULL
 """
 
-ENRICH_RESULTS_SQL = "WITH " + _CLEAN_BIO_CTE + """
+ENRICH_RESULTS_SQL = "WITH " + CLEAN_BIO_CTE + """
 SELECT e.*, b.sex, b.height, b.weight, b.country_noc AS athlete_country_noc
 FROM athlete_event_results e JOIN clean_bio b ON e.athlete_id = b.athlete_id
 """
 
-DUPLICATE_ATHLETE_BIOS_SQL = "WITH " + _CLEAN_BIO_CTE + """
+DUPLICATE_ATHLETE_BIOS_SQL = "WITH " + CLEAN_BIO_CTE + """
 SELECT athlete_id, count(*) AS rows FROM clean_bio GROUP BY athlete_id HAVING count(*) > 1
 """
 

@@ -384,7 +384,7 @@ def run_late_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Decoding in SQL: a value is accepted when it is a JSON object once bare
 # NaN/Infinity tokens are read as null; a field of the wrong JSON type is
 # NULL; a bare NaN token gives NaN.
-_DECODE_CTES = r"""
+READING_DECODE_CTES = r"""
 raw AS (SELECT "partition", "offset", "timestamp", decode(value) AS v FROM sensor_messages
         WHERE topic = 'sensor_readings'),
 fx AS (SELECT *, regexp_replace(v, '([:\[,]\s*)[-+]?(NaN|Infinity|INF)(\s*[,\]}])', '\1null\3', 'g') AS f
@@ -417,17 +417,17 @@ rd AS (SELECT *, CASE WHEN epoch BETWEEN -62135596800 AND 253402300799
 readings AS (SELECT * FROM rd WHERE accepted)
 """
 
-_WINDOW_CTES = _DECODE_CTES + r""",
+_WINDOW_CTES = READING_DECODE_CTES + r""",
 e AS (SELECT *, epoch_us(event_time) // 1000000 AS es FROM readings WHERE event_time IS NOT NULL),
 w AS (SELECT *, (es // 30) * 30 AS ws FROM e UNION ALL SELECT *, (es // 30) * 30 - 30 AS ws FROM e),
 m AS (SELECT max(es) AS mx FROM e)
 """
 
-DECODE_SENSOR_MESSAGES_SQL = "WITH " + _DECODE_CTES + """
+DECODE_SENSOR_MESSAGES_SQL = "WITH " + READING_DECODE_CTES + """
 SELECT "partition", "offset", "timestamp", sensor_id, event_time, temperature, humidity FROM readings
 """
 
-SENSOR_MESSAGE_QUARANTINE_SQL = "WITH " + _DECODE_CTES + """
+SENSOR_MESSAGE_QUARANTINE_SQL = "WITH " + READING_DECODE_CTES + """
 SELECT "partition", "offset", v AS value,
        CASE WHEN NOT accepted THEN 'not_json' WHEN event_time IS NULL THEN 'no_time' ELSE 'no_sensor' END AS reason
 FROM rd WHERE NOT accepted OR event_time IS NULL OR sensor_id IS NULL
@@ -458,7 +458,7 @@ SELECT r.code, r.message, coalesce(hits.n, 0) AS windows
 FROM alert_conditions r LEFT JOIN hits ON r.id = hits.id
 """
 
-READING_RULE_MATCHES_SQL = "WITH " + _DECODE_CTES + """,
+READING_RULE_MATCHES_SQL = "WITH " + READING_DECODE_CTES + """,
 x AS (SELECT "partition", "offset", sensor_id, t AS t_avg, h AS h_avg FROM readings)
 SELECT x."partition", x."offset", x.sensor_id, r.code, r.message
 FROM x JOIN alert_conditions r ON """ + _RULE_MATCH
@@ -475,19 +475,19 @@ SELECT id, code, 'unbounded' FROM alert_conditions
 WHERE humidity_min = -999 AND humidity_max = -999 AND temperature_min = -999 AND temperature_max = -999
 """
 
-HOURLY_SENSOR_STATS_SQL = "WITH " + _DECODE_CTES + """
+HOURLY_SENSOR_STATS_SQL = "WITH " + READING_DECODE_CTES + """
 SELECT sensor_id, date_trunc('hour', event_time) AS hour, count(*) AS readings,
        min(t) AS t_min, avg(t) AS t_avg, max(t) AS t_max, min(h) AS h_min, avg(h) AS h_avg, max(h) AS h_max
 FROM readings WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
 
-DEDUPE_SENSOR_READINGS_SQL = "WITH " + _DECODE_CTES + """,
+DEDUPE_SENSOR_READINGS_SQL = "WITH " + READING_DECODE_CTES + """,
 ranked AS (SELECT *, row_number() OVER (PARTITION BY v ORDER BY "timestamp", "partition", "offset") AS rn
            FROM readings)
 SELECT "partition", "offset", "timestamp", sensor_id, event_time, temperature, humidity FROM ranked WHERE rn = 1
 """
 
-NOISIEST_SENSORS_SQL = "WITH " + _DECODE_CTES + """,
+NOISIEST_SENSORS_SQL = "WITH " + READING_DECODE_CTES + """,
 routed AS (SELECT sensor_id, 'temperature_alerts' AS topic FROM readings WHERE t > 40
            UNION ALL
            SELECT sensor_id, 'humidity_alerts' FROM readings WHERE h < 20 OR h > 80)
@@ -495,3 +495,17 @@ SELECT sensor_id, count(*) FILTER (WHERE topic = 'temperature_alerts') AS temper
        count(*) FILTER (WHERE topic = 'humidity_alerts') AS humidity_alerts, count(*) AS alerts
 FROM routed WHERE sensor_id IS NOT NULL GROUP BY sensor_id ORDER BY alerts DESC, sensor_id LIMIT 10
 """
+
+THRESHOLD_ALERTS_SQL = "WITH " + READING_DECODE_CTES + """
+SELECT "partition", "offset", 'temperature_alerts' AS alert_topic, sensor_id, t AS measure
+FROM readings WHERE t > 40
+UNION ALL
+SELECT "partition", "offset", 'humidity_alerts', sensor_id, h FROM readings WHERE h < 20 OR h > 80
+"""
+
+# Window alerts without their processing-time column.
+WINDOW_ALERTS_SQL = "WITH " + _WINDOW_CTES + """,
+x AS (SELECT ws, avg(t) AS t_avg, avg(h) AS h_avg FROM w, m WHERE ws + 60 <= mx - 10 GROUP BY ws)
+SELECT {'start': make_timestamp(x.ws * 1000000), 'end': make_timestamp((x.ws + 60) * 1000000)} AS window,
+       x.t_avg, x.h_avg, CAST(r.code AS VARCHAR) AS code, r.message
+FROM x JOIN alert_conditions r ON """ + _RULE_MATCH

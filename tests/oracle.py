@@ -49,7 +49,7 @@ def _norm_value(v):
     return v
 
 
-def _rows(pdf: pd.DataFrame) -> list[tuple]:
+def rows_bag(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).where(pd.notnull(pdf), None).itertuples(index=False):
         out.append(tuple(_norm_value(v) for v in rec))
@@ -66,7 +66,7 @@ def assert_same(df, sql: str, tables_dir: str) -> int:
     got = spark_rows(df)
     want = duck_rows(sql, tables_dir)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = _rows(got), _rows(want)
+    g, w = rows_bag(got), rows_bag(want)
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
     diffs = [(a, b) for a, b in zip(g, w) if a != b]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
