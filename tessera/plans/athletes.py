@@ -196,3 +196,12 @@ RESULTS_WITHOUT_BIO_SQL = """
 SELECT * FROM athlete_event_results e WHERE athlete_id IS NOT NULL
 AND NOT EXISTS (SELECT 1 FROM athlete_bio b WHERE b.athlete_id = e.athlete_id)
 """
+
+# Exact counterparts of the two estimates, for checking their error.
+EXACT_ATHLETES_PER_SPORT_SQL = """
+SELECT sport, count(DISTINCT athlete_id) AS athletes FROM athlete_event_results GROUP BY sport
+"""
+
+SPORT_MEASURES_SQL = "WITH " + CLEAN_BIO_CTE + """
+SELECT e.sport, b.height, b.weight FROM athlete_event_results e JOIN clean_bio b ON e.athlete_id = b.athlete_id
+"""

@@ -402,3 +402,12 @@ UNION ALL
 SELECT 'products', 'price', count(price), avg(price), stddev_samp(price), min(price), max(price)
 FROM products
 """
+
+# Exact counterparts of the two estimates, for checking their error.
+EXACT_BUYERS_PER_CATEGORY_SQL = "WITH " + _CLEAN_CTES + """
+SELECT category, count(DISTINCT user_id) AS buyers FROM lines GROUP BY category
+"""
+
+LINE_AMOUNTS_SQL = "WITH " + _CLEAN_CTES + """
+SELECT category, CAST(amount AS DOUBLE) AS amount FROM lines
+"""

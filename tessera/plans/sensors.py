@@ -509,3 +509,13 @@ x AS (SELECT ws, avg(t) AS t_avg, avg(h) AS h_avg FROM w, m WHERE ws + 60 <= mx
 SELECT {'start': make_timestamp(x.ws * 1000000), 'end': make_timestamp((x.ws + 60) * 1000000)} AS window,
        x.t_avg, x.h_avg, CAST(r.code AS VARCHAR) AS code, r.message
 FROM x JOIN alert_conditions r ON """ + _RULE_MATCH
+
+# Exact counterparts of the two estimates, for checking their error.
+EXACT_ACTIVE_SENSORS_PER_HOUR_SQL = "WITH " + READING_DECODE_CTES + """
+SELECT date_trunc('hour', event_time) AS hour, count(DISTINCT sensor_id) AS sensors
+FROM readings WHERE event_time IS NOT NULL AND sensor_id IS NOT NULL GROUP BY 1
+"""
+
+SENSOR_TEMPERATURES_SQL = "WITH " + READING_DECODE_CTES + """
+SELECT sensor_id, t AS temperature FROM readings WHERE t IS NOT NULL
+"""
