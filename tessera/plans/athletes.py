@@ -48,6 +48,13 @@ def athlete_medal_tally(results: DataFrame) -> DataFrame:
     return _medal_counts(results.where(F.col("athlete_id").isNotNull()), "athlete_id")
 
 
+def medal_share_by_edition(results: DataFrame) -> DataFrame:
+    """Per edition: result rows, rows that won a gold, silver or bronze, and that share in percent."""
+    medalled = F.count_if(F.col("medal").isin(*MEDALS)).alias("medal_rows")
+    return (results.groupBy("edition").agg(F.count(F.lit(1)).alias("result_rows"), medalled)
+            .withColumn("medal_share", F.round(F.col("medal_rows") * 100.0 / F.col("result_rows"), 2)))
+
+
 def duplicate_athlete_bios(bio: DataFrame) -> DataFrame:
     """Athletes that keep more than one profile row after cleaning."""
     return (clean_athlete_bio(bio).groupBy("athlete_id").agg(F.count(F.lit(1)).alias("rows"))
@@ -112,6 +119,10 @@ def run_athlete_medal_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     return athlete_medal_tally(_results(spark, tables_dir))
 
 
+def run_medal_share_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return medal_share_by_edition(_results(spark, tables_dir))
+
+
 def run_duplicate_athlete_bios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_athlete_bios(_bio(spark, tables_dir))
 
@@ -192,6 +203,12 @@ FROM athlete_event_results WHERE medal IN ('Gold', 'Silver', 'Bronze') AND athle
 GROUP BY athlete_id
 """
 
+MEDAL_SHARE_BY_EDITION_SQL = """
+SELECT edition, count(*) AS result_rows, count(*) FILTER (WHERE medal IN ('Gold', 'Silver', 'Bronze')) AS medal_rows,
+       round(count(*) FILTER (WHERE medal IN ('Gold', 'Silver', 'Bronze')) * 100.0 / count(*), 2) AS medal_share
+FROM athlete_event_results GROUP BY edition
+"""
+
 RESULTS_WITHOUT_BIO_SQL = """
 SELECT * FROM athlete_event_results e WHERE athlete_id IS NOT NULL
 AND NOT EXISTS (SELECT 1 FROM athlete_bio b WHERE b.athlete_id = e.athlete_id)

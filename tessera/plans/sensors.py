@@ -157,6 +157,16 @@ def per_sensor_window_averages(messages: DataFrame) -> DataFrame:
     return windows.select("sensor_id", "window", "t_avg", "h_avg", "readings")
 
 
+def tumbling_sensor_averages(messages: DataFrame, size: str = WINDOW_SIZE) -> DataFrame:
+    """Closed non-overlapping windows per sensor id as sent (NULL is a group).
+
+    Each reading falls in exactly one window, so the windows of a sensor
+    add up to its readings.
+    """
+    windows = window_averages(sensor_readings(messages), ["sensor_id"], size=size, slide=size)
+    return closed_windows(windows).select("sensor_id", "window", "t_avg", "h_avg", "readings")
+
+
 def window_alerts(windows: DataFrame, rules: DataFrame, now=None) -> DataFrame:
     """One alert per window and matching rule, stamped with the processing time."""
     matched = match_rules(windows, rules, RULE_MEASURES)
@@ -277,6 +287,59 @@ def noisiest_sensors(messages: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("alerts").desc(), F.col("sensor_id").asc()], k)
 
 
+# ---------------------------------------------------------------- silences
+
+def sensor_silences(messages: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Per sensor, every stretch longer than ``gap_seconds`` with no reading.
+
+    A silence runs from one reading's event time to the sensor's next one.
+    A sensor whose last reading is more than ``gap_seconds`` before the
+    topic's latest event time is still silent: that row has no
+    ``silence_end`` and is measured up to the latest event time. Readings
+    without a sensor id or an event time are left out.
+
+    The work never gathers one sensor's readings into one task. Readings are
+    first reduced to distinct (sensor, second) pairs, an aggregation combined
+    map-side and spread over tasks by both columns. Gaps inside one UTC day
+    come from ordering a sensor's seconds of that day (at most 86,400 rows);
+    gaps that cross midnight come from ordering the sensor's per-day first
+    and last seconds, one row per day it reported.
+    """
+    seconds = (sensor_readings(messages)
+               .where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
+               .select("sensor_id", "event_time").distinct()
+               .withColumn("day", F.to_date("event_time")))
+    in_day = Window.partitionBy("sensor_id", "day").orderBy("event_time")
+    marked = seconds.select(
+        "sensor_id", "day", "event_time",
+        F.lag("event_time").over(in_day).alias("previous"),
+        F.max("event_time").over(Window.partitionBy("sensor_id", "day")).alias("last"))
+    within = (marked.where(F.col("previous").isNotNull())
+              .select("sensor_id", F.col("previous").alias("silence_start"),
+                      F.col("event_time").alias("silence_end")))
+    # One row per sensor and day: its first and last second.
+    days = marked.where(F.col("previous").isNull()).select(
+        "sensor_id", "day", F.col("event_time").alias("first"), "last")
+    by_day = Window.partitionBy("sensor_id").orderBy("day")
+    linked = days.select("sensor_id", "first", "last",
+                         F.lag("last").over(by_day).alias("previous_last"),
+                         F.lead("day").over(by_day).isNull().alias("final_day"))
+    from_previous_day = F.struct(F.col("previous_last").alias("silence_start"),
+                                 F.col("first").alias("silence_end"))
+    still_silent = F.struct(F.when(F.col("final_day"), F.col("last")).alias("silence_start"),
+                            F.lit(None).cast("timestamp").alias("silence_end"))
+    across = (linked.select("sensor_id", F.explode(F.array(from_previous_day, still_silent)).alias("s"))
+              .select("sensor_id", "s.silence_start", "s.silence_end")
+              .where(F.col("silence_start").isNotNull()))
+    latest = days.select(F.max("last")).scalar()
+    until = F.coalesce(F.col("silence_end"), latest)
+    length = F.unix_timestamp(until) - F.unix_timestamp("silence_start")
+    return (within.unionByName(across).withColumn("seconds", length)
+            .where(F.col("seconds") > F.lit(gap_seconds))
+            .withColumn("ongoing", F.col("silence_end").isNull())
+            .select("sensor_id", "silence_start", "silence_end", "seconds", "ongoing"))
+
+
 # ---------------------------------------------------------------- late readings
 
 def late_sensor_readings(readings: DataFrame, trigger_seconds: int = 60,
@@ -347,6 +410,14 @@ def run_hourly_sensor_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_sensor_stats(_messages(spark, tables_dir))
 
 
+def run_tumbling_sensor_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tumbling_sensor_averages(_messages(spark, tables_dir))
+
+
+def run_sensor_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensor_silences(_messages(spark, tables_dir))
+
+
 def run_reading_rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reading_rule_matches(_messages(spark, tables_dir), _rules(spark, tables_dir))
 
@@ -481,6 +552,24 @@ SELECT sensor_id, date_trunc('hour', event_time) AS hour, count(*) AS readings,
 FROM readings WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
 
+TUMBLING_SENSOR_AVERAGES_SQL = "WITH " + READING_DECODE_CTES + """,
+e AS (SELECT *, epoch_us(event_time) // 1000000 AS es FROM readings WHERE event_time IS NOT NULL),
+m AS (SELECT max(es) AS mx FROM e)
+SELECT sensor_id, {'start': make_timestamp((es // 60) * 60000000), 'end': make_timestamp(((es // 60) * 60 + 60) * 1000000)}
+         AS window, avg(t) AS t_avg, avg(h) AS h_avg, count(*) AS readings
+FROM e, m WHERE (es // 60) * 60 + 60 <= mx - 10 GROUP BY sensor_id, es // 60
+"""
+
+# Silences longer than 60 s, stated over each sensor's distinct seconds as one ordered list.
+SENSOR_SILENCES_SQL = "WITH " + READING_DECODE_CTES + """,
+s AS (SELECT DISTINCT sensor_id, event_time FROM readings WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL),
+n AS (SELECT sensor_id, event_time AS silence_start,
+             lead(event_time) OVER (PARTITION BY sensor_id ORDER BY event_time) AS silence_end FROM s),
+l AS (SELECT max(event_time) AS latest FROM s),
+g AS (SELECT n.*, epoch(coalesce(silence_end, latest))::BIGINT - epoch(silence_start)::BIGINT AS seconds FROM n, l)
+SELECT sensor_id, silence_start, silence_end, seconds, silence_end IS NULL AS ongoing FROM g WHERE seconds > 60
+"""
+
 DEDUPE_SENSOR_READINGS_SQL = "WITH " + READING_DECODE_CTES + """,
 ranked AS (SELECT *, row_number() OVER (PARTITION BY v ORDER BY "timestamp", "partition", "offset") AS rn
            FROM readings)

@@ -55,6 +55,9 @@ CASES = {
     "log_freshness": (medal_log.run_log_freshness, medal_log.LOG_FRESHNESS_SQL),
     "latest_medal_counts": (medal_log.run_latest_medal_counts, medal_log.LATEST_MEDAL_COUNTS_SQL),
     "medal_log_gaps": (medal_log.run_medal_log_gaps, medal_log.MEDAL_LOG_GAPS_SQL),
+    "tumbling_sensor_averages": (sensors.run_tumbling_sensor_averages, sensors.TUMBLING_SENSOR_AVERAGES_SQL),
+    "sensor_silences": (sensors.run_sensor_silences, sensors.SENSOR_SILENCES_SQL),
+    "medal_share_by_edition": (athletes.run_medal_share_by_edition, athletes.MEDAL_SHARE_BY_EDITION_SQL),
 }
 
 
