@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import profile, top_k
 from tessera.operators.cleaning import require_not_null
+from tessera.session import new_work_dir
 from tessera.sources.files import csv_scan, read_table
 
 PRICE_TYPE = "decimal(18,6)"
@@ -99,8 +100,11 @@ def top_cohort_categories(users: DataFrame, purchases: DataFrame, products: Data
 
     NULL shares rank last; ties go to the smaller category.
     """
+    return _top_shares(cohort_share(users, purchases, products, ages), ages, k)
+
+
+def _top_shares(shares: DataFrame, ages, k: int) -> DataFrame:
     lo, hi = ages
-    shares = cohort_share(users, purchases, products, ages)
     pct = F.col(f"percentage_spent_{lo}_{hi}")
     return top_k(shares, [pct.desc_nulls_last(), F.col("category").asc()], k)
 
@@ -281,6 +285,11 @@ def shop_report(spark: SparkSession, landing_dir: str, ages=COHORT_AGES, k: int
     category totals, cohort totals and shares, and returns the top ``k``
     categories by the cohort's share. Reports go to ``report``; each is a
     small aggregate, nothing row-level reaches the driver.
+
+    The purchases are read once for all four answers: the shares (one row
+    per category) are written to the shared folder, and the totals, cohort
+    totals and top ``k`` are read from that table. Since user ids are
+    unique, its totals equal those of ``category_spend`` and ``cohort_spend``.
     """
     tables = {t: csv_scan(spark, f"{landing_dir.rstrip('/')}/{t}.csv") for t in SHOP_TABLES}
     for name, df in tables.items():
@@ -290,10 +299,14 @@ def shop_report(spark: SparkSession, landing_dir: str, ages=COHORT_AGES, k: int
         report(f"{name} summary:\n{as_text(df.describe(*numeric))}")
     report("rows before and after cleaning:\n" + as_text(cleaning_audit(tables)))
     users, purchases, products = tables["users"], tables["purchases"], tables["products"]
-    report("category totals:\n" + as_text(category_spend(purchases, products)))
-    report("cohort totals:\n" + as_text(cohort_spend(users, purchases, products, ages)))
-    report("cohort shares:\n" + as_text(cohort_share(users, purchases, products, ages)))
-    return top_cohort_categories(users, purchases, products, ages, k)
+    saved = new_work_dir(spark, "shop-shares")
+    cohort_share(users, purchases, products, ages).write.parquet(saved)
+    shares = spark.read.parquet(saved)
+    cohort_total = F.col(f"total_spent_{ages[0]}_{ages[1]}")
+    report("category totals:\n" + as_text(shares.select("category", "total_spent")))
+    report("cohort totals:\n" + as_text(shares.where(cohort_total.isNotNull()).select("category", cohort_total)))
+    report("cohort shares:\n" + as_text(shares))
+    return _top_shares(shares, ages, k)
 
 
 def as_text(df: DataFrame, n: int = 100) -> str:
