@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import top_k
+from tessera.operators.reuse import cached
+from tessera.session import new_work_dir
 from tessera.sources.files import read_table
 
 
@@ -30,6 +32,34 @@ def top_busy_units(calls: DataFrame, below: int = 3, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("count").desc(), F.col("unit_id").asc()], k)
 
 
+def unit_priority_report(calls: DataFrame, out_dir: str, below: int = 3, more_than: int = 2,
+                         partitions: int | None = None) -> DataFrame:
+    """Busy units and the priority mix of each, from one pass over the calls.
+
+    Rows per (unit, final priority) are counted once and kept for two
+    writes: ``out_dir/busy_units`` (as ``busy_units``: units with more than
+    ``more_than`` rows of priority below ``below``, summed from the kept
+    counts) and ``out_dir/busy_unit_mix`` (the kept counts of those units,
+    with their urgent count). Then the counts are freed. The kept table has
+    one row per unit and priority, whatever the number of calls. With
+    ``partitions`` the calls are first spread round-robin over that many
+    partitions. Returns the mix as written; a NULL unit or priority is a
+    value of its own.
+    """
+    if partitions:
+        calls = calls.repartition(partitions)
+    spark = calls.sparkSession
+    with cached(unit_priority_counts(calls)) as mix:
+        busy = (mix.where(F.col("final_priority") < below).groupBy("unit_id")
+                .agg(F.sum("rows").alias("count")).where(F.col("count") > more_than))
+        busy.write.mode("overwrite").parquet(f"{out_dir}/busy_units")
+        busy = spark.read.parquet(f"{out_dir}/busy_units").withColumnRenamed("unit_id", "busy_unit")
+        report = (mix.join(busy, mix["unit_id"].eqNullSafe(busy["busy_unit"]))
+                  .select("unit_id", "final_priority", "rows", F.col("count").alias("urgent_calls")))
+        report.write.mode("overwrite").parquet(f"{out_dir}/busy_unit_mix")
+    return spark.read.parquet(f"{out_dir}/busy_unit_mix")
+
+
 def run_busy_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return busy_units(read_table(spark, tables_dir, "unit_calls"))
 
@@ -42,6 +72,10 @@ def run_top_busy_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_busy_units(read_table(spark, tables_dir, "unit_calls"))
 
 
+def run_unit_priority_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unit_priority_report(read_table(spark, tables_dir, "unit_calls"), new_work_dir(spark, "unit_report"))
+
+
 BUSY_UNITS_SQL = """
 SELECT unit_id, count(*) AS count FROM unit_calls WHERE final_priority < 3
 GROUP BY unit_id HAVING count(*) > 2
@@ -55,3 +89,11 @@ TOP_BUSY_UNITS_SQL = """
 SELECT unit_id, count(*) AS count FROM unit_calls WHERE final_priority < 3 AND unit_id IS NOT NULL
 GROUP BY unit_id ORDER BY count DESC, unit_id LIMIT 10
 """
+
+UNIT_PRIORITY_REPORT_SQL = """
+WITH mix AS (SELECT unit_id, final_priority, count(*) AS rows FROM unit_calls GROUP BY unit_id, final_priority),
+busy AS (SELECT unit_id, count(*) AS count FROM unit_calls WHERE final_priority < 3
+         GROUP BY unit_id HAVING count(*) > 2)
+SELECT mix.unit_id, mix.final_priority, mix.rows, busy.count AS urgent_calls
+FROM mix JOIN busy ON mix.unit_id IS NOT DISTINCT FROM busy.unit_id
+"""

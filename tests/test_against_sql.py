@@ -24,6 +24,7 @@ CASES = {
     "busy_units": (units.run_busy_units, units.BUSY_UNITS_SQL),
     "unit_priority_counts": (units.run_unit_priority_counts, units.UNIT_PRIORITY_COUNTS_SQL),
     "top_busy_units": (units.run_top_busy_units, units.TOP_BUSY_UNITS_SQL),
+    "unit_priority_report": (units.run_unit_priority_report, units.UNIT_PRIORITY_REPORT_SQL),
     "silver_athlete_bio": (lake.run_silver_athlete_bio, lake.SILVER_ATHLETE_BIO_SQL),
     "silver_event_results": (lake.run_silver_event_results, lake.SILVER_EVENT_RESULTS_SQL),
     "retail_cleaning_audit": (retail.run_retail_cleaning_audit, retail.RETAIL_CLEANING_AUDIT_SQL),
