@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tessera.functions.bounds import exact_mean
 from tessera.functions.messages import decode_json, payload_text
 from tessera.functions.text import nan_to_null
 from tessera.functions.time import epoch_to_time, now_literal
@@ -119,15 +120,17 @@ def window_averages(readings: DataFrame, keys: list[str] | None = None,
                     size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
     """Mean temperature and humidity per sliding event-time window (and key).
 
-    NULL and NaN measures are left out of the means. Works on batch and
+    NULL and NaN measures are left out of the means, which are exact (see
+    :func:`exact_mean`) so that matching them to rule bounds gives the same
+    windows however the readings are partitioned. Works on batch and
     streaming DataFrames alike; ``last_event`` is the window's greatest
     event time.
     """
     keys = keys or []
     return (readings.where(F.col("event_time").isNotNull())
             .groupBy(*keys, F.window("event_time", size, slide).alias("window"))
-            .agg(F.avg(nan_to_null(F.col("temperature"))).alias("t_avg"),
-                 F.avg(nan_to_null(F.col("humidity"))).alias("h_avg"),
+            .agg(exact_mean(nan_to_null(F.col("temperature"))).alias("t_avg"),
+                 exact_mean(nan_to_null(F.col("humidity"))).alias("h_avg"),
                  F.count(F.lit(1)).alias("readings"),
                  F.max("event_time").alias("last_event")))
 
@@ -494,6 +497,12 @@ w AS (SELECT *, (es // 30) * 30 AS ws FROM e UNION ALL SELECT *, (es // 30) * 30
 m AS (SELECT max(es) AS mx FROM e)
 """
 
+# Exact window mean of a measure in SQL, as ``exact_mean`` computes it.
+_MEAN = ("CASE WHEN count(*) FILTER (WHERE {c} IS NOT NULL AND NOT abs({c}) < 1e14) = 0 "
+         "THEN CAST(avg(CAST(CASE WHEN abs({c}) < 1e14 THEN {c} END AS DECIMAL(26, 12))) AS DOUBLE) "
+         "ELSE avg({c}) END")
+_MEANS = _MEAN.format(c="t") + " AS t_avg, " + _MEAN.format(c="h") + " AS h_avg"
+
 DECODE_SENSOR_MESSAGES_SQL = "WITH " + READING_DECODE_CTES + """
 SELECT "partition", "offset", "timestamp", sensor_id, event_time, temperature, humidity FROM readings
 """
@@ -506,13 +515,13 @@ FROM rd WHERE NOT accepted OR event_time IS NULL OR sensor_id IS NULL
 
 SENSOR_WINDOW_AVERAGES_SQL = "WITH " + _WINDOW_CTES + """
 SELECT {'start': make_timestamp(ws * 1000000), 'end': make_timestamp((ws + 60) * 1000000)} AS window,
-       avg(t) AS t_avg, avg(h) AS h_avg, count(*) AS readings
+       """ + _MEANS + """, count(*) AS readings
 FROM w, m WHERE ws + 60 <= mx - 10 GROUP BY ws
 """
 
 PER_SENSOR_WINDOW_AVERAGES_SQL = "WITH " + _WINDOW_CTES + """
 SELECT sensor_id, {'start': make_timestamp(ws * 1000000), 'end': make_timestamp((ws + 60) * 1000000)} AS window,
-       avg(t) AS t_avg, avg(h) AS h_avg, count(*) AS readings
+       """ + _MEANS + """, count(*) AS readings
 FROM w, m WHERE ws + 60 <= mx - 10 GROUP BY sensor_id, ws
 """
 
@@ -523,7 +532,7 @@ _RULE_MATCH = """
 """
 
 ALERT_COUNTS_BY_CODE_SQL = "WITH " + _WINDOW_CTES + """,
-x AS (SELECT ws, avg(t) AS t_avg, avg(h) AS h_avg FROM w, m WHERE ws + 60 <= mx - 10 GROUP BY ws),
+x AS (SELECT ws, """ + _MEANS + """ FROM w, m WHERE ws + 60 <= mx - 10 GROUP BY ws),
 hits AS (SELECT r.id, count(*) AS n FROM x JOIN alert_conditions r ON """ + _RULE_MATCH + """ GROUP BY r.id)
 SELECT r.code, r.message, coalesce(hits.n, 0) AS windows
 FROM alert_conditions r LEFT JOIN hits ON r.id = hits.id
@@ -556,7 +565,7 @@ TUMBLING_SENSOR_AVERAGES_SQL = "WITH " + READING_DECODE_CTES + """,
 e AS (SELECT *, epoch_us(event_time) // 1000000 AS es FROM readings WHERE event_time IS NOT NULL),
 m AS (SELECT max(es) AS mx FROM e)
 SELECT sensor_id, {'start': make_timestamp((es // 60) * 60000000), 'end': make_timestamp(((es // 60) * 60 + 60) * 1000000)}
-         AS window, avg(t) AS t_avg, avg(h) AS h_avg, count(*) AS readings
+         AS window, """ + _MEANS + """, count(*) AS readings
 FROM e, m WHERE (es // 60) * 60 + 60 <= mx - 10 GROUP BY sensor_id, es // 60
 """
 
@@ -594,7 +603,7 @@ SELECT "partition", "offset", 'humidity_alerts', sensor_id, h FROM readings WHER
 
 # Window alerts without their processing-time column.
 WINDOW_ALERTS_SQL = "WITH " + _WINDOW_CTES + """,
-x AS (SELECT ws, avg(t) AS t_avg, avg(h) AS h_avg FROM w, m WHERE ws + 60 <= mx - 10 GROUP BY ws)
+x AS (SELECT ws, """ + _MEANS + """ FROM w, m WHERE ws + 60 <= mx - 10 GROUP BY ws)
 SELECT {'start': make_timestamp(x.ws * 1000000), 'end': make_timestamp((x.ws + 60) * 1000000)} AS window,
        x.t_avg, x.h_avg, CAST(r.code AS VARCHAR) AS code, r.message
 FROM x JOIN alert_conditions r ON """ + _RULE_MATCH
