@@ -190,6 +190,28 @@ def alert_counts_by_code(messages: DataFrame, rules: DataFrame) -> DataFrame:
             .select("code", "message", F.coalesce(F.col("windows"), F.lit(0)).alias("windows")))
 
 
+def alert_episodes(messages: DataFrame, rules: DataFrame, slide_seconds: int = 30) -> DataFrame:
+    """Runs of consecutive closed pooled windows that match the same rule.
+
+    One row per run: the rule's code and message, the start of its first
+    window, the end of its last and the number of windows. Windows are
+    consecutive when their starts are one slide apart. Numbering a rule's
+    matches in start order, the start (in slides) minus that number is the
+    same along a run and changes across a gap, so grouping on it gives the
+    runs. Each rule orders at most one row per slide of event time, so the
+    ordering grows with the time the data spans, not with its readings.
+    """
+    windows = closed_windows(window_averages(sensor_readings(messages)))
+    matched = match_rules(windows, rules, RULE_MEASURES).select("id", "code", "message", "window")
+    slot = F.floor(F.unix_seconds(F.col("window.start")) / slide_seconds)
+    in_rule = Window.partitionBy("id").orderBy(F.col("window.start"))
+    runs = matched.withColumn("run", slot - F.row_number().over(in_rule))
+    return (runs.groupBy("id", "code", "message", "run")
+            .agg(F.min("window.start").alias("episode_start"), F.max("window.end").alias("episode_end"),
+                 F.count(F.lit(1)).alias("windows"))
+            .select("code", "message", "episode_start", "episode_end", "windows"))
+
+
 def reading_rule_matches(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Every single reading matched against the rules, NaN counting as NULL."""
     readings = sensor_readings(messages).select(
@@ -433,6 +455,10 @@ def run_alert_counts_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alert_counts_by_code(_messages(spark, tables_dir), _rules(spark, tables_dir))
 
 
+def run_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alert_episodes(_messages(spark, tables_dir), _rules(spark, tables_dir))
+
+
 def run_dedupe_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_sensor_readings(_messages(spark, tables_dir))
 
@@ -538,6 +564,15 @@ SELECT r.code, r.message, coalesce(hits.n, 0) AS windows
 FROM alert_conditions r LEFT JOIN hits ON r.id = hits.id
 """
 
+ALERT_EPISODES_SQL = "WITH " + _WINDOW_CTES + """,
+x AS (SELECT ws, """ + _MEANS + """ FROM w, m WHERE ws + 60 <= mx - 10 GROUP BY ws),
+hit AS (SELECT r.id, r.code, r.message, x.ws FROM x JOIN alert_conditions r ON """ + _RULE_MATCH + """),
+isl AS (SELECT *, ws // 30 - row_number() OVER (PARTITION BY id ORDER BY ws) AS run FROM hit)
+SELECT code, message, make_timestamp(min(ws) * 1000000) AS episode_start,
+       make_timestamp((max(ws) + 60) * 1000000) AS episode_end, count(*) AS windows
+FROM isl GROUP BY id, code, message, run
+"""
+
 READING_RULE_MATCHES_SQL = "WITH " + READING_DECODE_CTES + """,
 x AS (SELECT "partition", "offset", sensor_id, t AS t_avg, h AS h_avg FROM readings)
 SELECT x."partition", x."offset", x.sensor_id, r.code, r.message
