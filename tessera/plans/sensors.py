@@ -138,14 +138,20 @@ def window_averages(readings: DataFrame, keys: list[str] | None = None,
 def closed_windows(windows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Windows whose end is at or before the final watermark.
 
-    The watermark is the greatest event time minus the delay. It is the
-    greatest ``last_event`` over the windows themselves, found by a scalar
-    subquery over the aggregated windows, so the readings are not scanned a
-    second time.
+    The watermark is the greatest event time minus the delay, which is the
+    greatest ``last_event`` over the windows themselves. The aggregated
+    windows are written once to the shared folder and both the watermark
+    (a scalar subquery) and the filter read that table, so the messages are
+    scanned, decoded and aggregated once; the table holds one row per
+    window, far fewer than the readings.
     """
-    latest = windows.select(F.max("last_event")).scalar()
+    spark = windows.sparkSession
+    path = new_work_dir(spark, "windows")
+    windows.write.parquet(path)
+    kept = spark.read.parquet(path)
+    latest = kept.select(F.max("last_event")).scalar()
     watermark = latest - F.make_dt_interval(secs=F.lit(delay_seconds))
-    return windows.where(F.col("window.end") <= watermark).drop("last_event")
+    return kept.where(F.col("window.end") <= watermark).drop("last_event")
 
 
 def sensor_window_averages(messages: DataFrame) -> DataFrame:
