@@ -336,10 +336,14 @@ def sensor_silences(messages: DataFrame, gap_seconds: int = 60) -> DataFrame:
     gaps that cross midnight come from ordering the sensor's per-day first
     and last seconds, one row per day it reported.
     """
-    seconds = (sensor_readings(messages)
-               .where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
-               .select("sensor_id", "event_time").distinct()
-               .withColumn("day", F.to_date("event_time")))
+    pairs = (sensor_readings(messages)
+             .where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
+             .select("sensor_id", "event_time").distinct())
+    # Written once, so the latest time and both kinds of gaps read the pairs, not the messages.
+    spark = messages.sparkSession
+    path = new_work_dir(spark, "sensor_seconds")
+    pairs.write.parquet(path)
+    seconds = spark.read.parquet(path).withColumn("day", F.to_date("event_time"))
     in_day = Window.partitionBy("sensor_id", "day").orderBy("event_time")
     marked = seconds.select(
         "sensor_id", "day", "event_time",
@@ -362,7 +366,7 @@ def sensor_silences(messages: DataFrame, gap_seconds: int = 60) -> DataFrame:
     across = (linked.select("sensor_id", F.explode(F.array(from_previous_day, still_silent)).alias("s"))
               .select("sensor_id", "s.silence_start", "s.silence_end")
               .where(F.col("silence_start").isNotNull()))
-    latest = days.select(F.max("last")).scalar()
+    latest = seconds.select(F.max("event_time")).scalar()
     until = F.coalesce(F.col("silence_end"), latest)
     length = F.unix_timestamp(until) - F.unix_timestamp("silence_start")
     return (within.unionByName(across).withColumn("seconds", length)
