@@ -28,7 +28,9 @@ _COUNTER_BITS = 22
 _NEIGHBOURS = 8
 #: Documents of a long list that others are first compared with.
 _HUBS = 64
-_POSTINGS = "gram long, size int, doc_id long, sketch binary"
+#: Candidates for the next hub.
+_TRIALS = 16
+_POSTINGS = "gram long, size int, set_id long, sketch binary"
 
 
 def gram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -48,8 +50,13 @@ def needed_overlap(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def _set_id(grams: np.ndarray) -> int | None:
+    """A 64-bit digest of a set; the empty set has none."""
+    return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "big", signed=True) if len(grams) else None
+
+
 def _describe(words: int):
-    """Per document its set's size and digest, and per task counters of n-grams that are frequent there."""
+    """Per document its set's size and id, and per task counters of n-grams that are frequent there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for part in text_slices([batch], "text", _SLICE_BYTES) for s in gram_sets(part["text"], words)]
@@ -60,30 +67,33 @@ def _describe(words: int):
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([batch["doc_id"].cast(pa.int64()), pa.nulls(m, pa.int64())]),
                 pa.array(np.concatenate([[len(s) for s in sets], seen[often]]).astype(np.int64)),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets] + [None] * m, pa.binary()),
+                pa.array([_set_id(s) for s in sets] + [None] * m, pa.int64()),
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(slots)]),
-            ], names=["doc_id", "size", "digest", "slot"])
+            ], names=["doc_id", "size", "set_id", "slot"])
     return run
 
 
 def _short_lists(words: int, percent: int, levels: Broadcast):
-    """Each document's rarest n-grams: as many as must include a shared one of any similar document."""
+    """Each set's rarest n-grams: as many as must include a shared one of any similar set. A task gives equal sets once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}
         for part in text_slices(batches, "text", _SLICE_BYTES):
-            sets = gram_sets(part["text"], words)
+            new = {i: s for s in gram_sets(part["text"], words) if (i := _set_id(s)) not in seen}
+            seen.update(new)
+            sets = list(new.values())
             chosen, sketches = [], []
             for s in sets:
                 level = levels.value[(s >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)]
-                chosen.append(s[np.argsort(level, kind="stable")][:len(s) - needed_overlap(len(s), percent) + 1] if len(s) else s)
+                chosen.append(s[np.argsort(level, kind="stable")][:len(s) - needed_overlap(len(s), percent) + 1])
                 sketches.append(np.packbits(np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) & 1).tobytes())
-            times = np.array([len(c) for c in chosen])
+            times = np.array([len(c) for c in chosen], np.int64)
             rows = np.repeat(np.arange(len(sets)), times)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([*chosen, np.zeros(0, np.uint64)]).view(np.int64)),
                 pa.array(np.array([len(s) for s in sets], np.int32)[rows]),
-                part["doc_id"].cast(pa.int64()).take(pa.array(rows)),
+                pa.array(new, pa.int64()).take(pa.array(rows)),
                 pa.array(sketches, pa.binary()).take(pa.array(rows)),
-            ], names=["gram", "size", "doc_id", "sketch"])
+            ], names=["gram", "size", "set_id", "sketch"])
     return run
 
 
@@ -127,43 +137,50 @@ def _first_pairs(percent: int):
     """Pairs that may be similar, and long lists to come back to (with ``other`` null).
 
     Of a short list all pairs are looked at. Of a long one, only pairs with
-    the next few documents by size and with a few hubs.
+    the next few sets by size and with a few hubs, which are chosen for having
+    many neighbours.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _lists(batches):
-            grams, size, doc = (table[c].to_numpy() for c in ("gram", "size", "doc_id"))
+            grams, size, sets = (table[c].to_numpy() for c in ("gram", "size", "set_id"))
+            once = np.flatnonzero(np.concatenate([[True], (grams[1:] != grams[:-1]) | (sets[1:] != sets[:-1])]))
+            table, grams, size, sets = table.take(pa.array(once)), grams[once], size[once], sets[once]
             same = np.flatnonzero(grams[1:] == grams[:-1])
             if not len(same):
                 continue
             keep = np.unique(np.concatenate([same, same + 1]))
             table = table.take(pa.array(keep))
-            grams, size, doc, sketch = grams[keep], size[keep], doc[keep], _sketches(table)
+            grams, size, sets, sketch = grams[keep], size[keep], sets[keep], _sketches(table)
             pairs = []
             for k in range(1, min(_NEIGHBOURS, len(grams) - 1) + 1):
                 i = np.flatnonzero(grams[k:] == grams[:-k])
                 i = i[_may_link(size[i], size[i + k], sketch[i], sketch[i + k], percent)]
-                pairs.append((doc[i], doc[i + k]))
+                pairs.append((sets[i], sets[i + k]))
             begin = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
             length = np.diff(np.append(begin, len(grams)))
             late = np.flatnonzero(np.repeat(length > _NEIGHBOURS + 1, length))
             for b, n in zip(begin[length > _NEIGHBOURS + 1], length[length > _NEIGHBOURS + 1]):
-                left = b + np.argsort(doc[b:b + n])
+                left = np.arange(b, b + n)
                 for _ in range(_HUBS):
+                    tried = left[:: max(1, len(left) // _TRIALS)]
+                    near = _may_link(size[tried, None], size[left], sketch[tried, None], sketch[left], percent)
+                    best = near.sum(1).argmax()
+                    others = left[near[best] & (left != tried[best])]
+                    if not len(others):
+                        break
+                    pairs.append((np.full(len(others), sets[tried[best]]), sets[others]))
+                    left = left[~near[best] & (left != tried[best])]
                     if len(left) < 2:
                         break
-                    hub, left = left[0], left[1:]
-                    near = _may_link(size[hub], size[left], sketch[hub], sketch[left], percent)
-                    pairs.append((np.full(near.sum(), doc[hub]), doc[left[near]]))
-                    left = left[~near]
             a, b = (np.concatenate(side) for side in zip(*pairs))
             pair = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
             n, m = len(pair), len(late)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([pair[:, 0], doc[late]])), pa.concat_arrays([pa.array(pair[:, 1]), pa.nulls(m, pa.int64())]),
+                pa.array(np.concatenate([pair[:, 0], sets[late]])), pa.concat_arrays([pa.array(pair[:, 1]), pa.nulls(m, pa.int64())]),
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(grams[late])]),
                 pa.concat_arrays([pa.nulls(n, pa.int32()), pa.array(size[late])]),
                 pa.concat_arrays([pa.nulls(n, pa.binary()), table["sketch"].combine_chunks().take(pa.array(late))]),
-            ], names=["doc_id", "other", "gram", "size", "sketch"])
+            ], names=["set_id", "other", "gram", "size", "sketch"])
     return run
 
 
@@ -171,7 +188,7 @@ def _cross_pairs(percent: int):
     """All pairs of a long list that may be similar and are not in one component yet."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _lists(batches):
-            grams, size, doc, component = (table[c].to_numpy() for c in ("gram", "size", "doc_id", "component"))
+            grams, size, sets, component = (table[c].to_numpy() for c in ("gram", "size", "set_id", "component"))
             sketch = _sketches(table)
             begin = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
             for b, e in zip(begin, np.append(begin[1:], len(grams))):
@@ -183,7 +200,7 @@ def _cross_pairs(percent: int):
                     j = j[_may_link(size[i], size[j], sketch[i], sketch[j], percent)] if len(j) else j
                     if len(j):
                         yield pa.RecordBatch.from_arrays([
-                            pa.array(np.minimum(doc[i], doc[j])), pa.array(np.maximum(doc[i], doc[j]))], names=["doc_id", "other"])
+                            pa.array(np.minimum(sets[i], sets[j])), pa.array(np.maximum(sets[i], sets[j]))], names=["set_id", "other"])
     return run
 
 
@@ -196,25 +213,27 @@ def _probe(percent: int):
                 few, many = sorted((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)), key=len)
                 shared = int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum())
                 good.append(100 * shared >= percent * (len(few) + len(many) - shared))
-            yield batch.select(["doc_id", "other"]).filter(pa.array(good, pa.bool_()))
+            yield batch.select(["set_id", "other"]).filter(pa.array(good, pa.bool_()))
     return run
 
 
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", _SLICE_BYTES):
-            yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), pa.array([s.tobytes() for s in gram_sets(part["text"], words)], pa.binary())],
-                                             names=["doc_id", "grams"])
+            yield pa.RecordBatch.from_arrays([part["set_id"], part["other"], pa.array([s.tobytes() for s in gram_sets(part["text"], words)], pa.binary())],
+                                             names=["set_id", "other", "grams"])
     return run
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs that really are similar."""
-    ends = pairs.select("doc_id").unionByName(pairs.select(F.col("other").alias("doc_id"))).distinct()
-    sets = stored(texts.join(ends, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, grams binary"), "grams")
-    others = sets.select(F.col("doc_id").alias("other"), F.col("grams").alias("other_grams"))
-    return stored(pairs.join(sets, "doc_id").join(others, "other").select("doc_id", "other", "grams", "other_grams")
-                  .mapInArrow(_probe(percent), "doc_id long, other long"), "similar")
+def _similar(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs that really are similar. Each set is made anew from the first text that has it."""
+    wanted = pairs.select("set_id", "other").unionByName(
+        pairs.select(F.col("other").alias("set_id"), F.lit(None).cast("long").alias("other")).distinct())
+    grams = stored(texts.join(wanted.join(firsts, "set_id"), "doc_id").select("set_id", "other", "text")
+                   .mapInArrow(_sets(words), "set_id long, other long, grams binary"), "grams")
+    partners = grams.where("other is null").select(F.col("set_id").alias("other"), F.col("grams").alias("other_grams"))
+    return stored(grams.where("other is not null").join(partners, "other").select("set_id", "other", "grams", "other_grams")
+                  .mapInArrow(_probe(percent), "set_id long, other long"), "similar")
 
 
 def similar_groups(documents: DataFrame, percent: int = SIMILAR, words: int = WORDS) -> DataFrame:
@@ -229,40 +248,48 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR, words: int = WO
     merged to find partners; the other, long lists are never walked but
     probed: a candidate's n-grams are looked up by binary search. Rarity comes
     from counters over all documents and affects speed only. Copies with equal
-    sets are joined first and take part once. In a long list, documents that
-    are already known to be in one component are not compared again.
+    sets take part once. Each set is first compared in full with one partner;
+    further pairs only matter, and are only compared, between components that
+    are not linked by then.
 
     Words are runs of anything but white space, with A-Z in lower case. A text
     with fewer words than an n-gram has one n-gram, all its words. Null, empty
-    and blank texts have none and are linked with nothing.
+    and blank texts have none and are linked with nothing. N-grams and sets
+    are told apart by 64-bit hashes.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(texts.mapInArrow(_describe(words), "doc_id long, size long, digest binary, slot long"), "described")
-    docs = described.where("slot is null").select("doc_id", "size", "digest")
-    firsts = stored(docs.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "firsts")
+    described = stored(texts.mapInArrow(_describe(words), "doc_id long, size long, set_id long, slot long"), "described")
+    docs = described.where("slot is null").select("doc_id", "size", "set_id")
+    firsts = stored(docs.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "firsts")
 
     counters = described.where("slot is not null").groupBy("slot").agg(F.sum("size").alias("n")).toArrow()
     levels = np.zeros(1 << _COUNTER_BITS, np.uint8)
     levels[counters["slot"].to_numpy()] = np.log2(counters["n"].to_numpy()).astype(np.uint8)
-    texts = texts.join(firsts, "doc_id", "left_semi")
     found = stored(texts.mapInArrow(_short_lists(words, percent, spark.sparkContext.broadcast(levels)), _POSTINGS)
-                   .repartition("gram").sortWithinPartitions("gram", "size")
-                   .mapInArrow(_first_pairs(percent), "doc_id long, other long, gram long, size int, sketch binary"), "pairs")
-    pairs = found.where("other is not null").select("doc_id", "other").distinct()
-    linked = components(_similar(pairs, texts, words, percent))
-
-    known = linked.withColumnRenamed("node", "doc_id")
-    cross = (found.where("other is null").drop("other").join(known, "doc_id", "left")
-             .withColumn("component", F.coalesce("component", "doc_id")).repartition("gram").sortWithinPartitions("gram", "size")
-             .mapInArrow(_cross_pairs(percent), "doc_id long, other long").distinct())
-    more = _similar(stored(cross, "cross"), texts, words, percent)
+                   .repartition("gram").sortWithinPartitions("gram", "size", "set_id")
+                   .mapInArrow(_first_pairs(percent), "set_id long, other long, gram long, size int, sketch binary"), "pairs")
+    pairs = stored(found.where("other is not null").select("set_id", "other").distinct(), "candidates")
+    one_each = pairs.groupBy(F.col("other").alias("set_id")).agg(F.min("set_id").alias("other"))
+    linked = components(_similar(one_each, texts, firsts, words, percent))
+
+    def component_of(table: DataFrame, key: str, name: str) -> DataFrame:
+        known = linked.select(F.col("node").alias(key), F.col("component").alias(name))
+        return table.join(known, key, "left").withColumn(name, F.coalesce(name, key))
+
+    late = (component_of(found.where("other is null").drop("other"), "set_id", "component")
+            .repartition("gram").sortWithinPartitions("gram", "size").mapInArrow(_cross_pairs(percent), "set_id long, other long"))
+    apart = component_of(component_of(pairs, "set_id", "component"), "other", "other_component").where("component <> other_component")
+    rest = stored(apart.select("set_id", "other").unionByName(late).distinct().join(
+        one_each.select(F.col("other").alias("set_id"), F.col("set_id").alias("other")), ["set_id", "other"], "left_anti"), "rest")
+    more = _similar(rest, texts, firsts, words, percent)
     if not more.isEmpty():
         linked = components(linked.select("node", "component").unionByName(more.toDF("node", "component")))
 
-    groups = stored(firsts.join(linked, F.col("doc_id") == F.col("node"), "left")
-                    .select("digest", F.coalesce("component", "doc_id").alias("component_id")), "groups")
-    return docs.join(groups, "digest", "left").select(
+    sets = component_of(firsts, "set_id", "component")
+    smallest = sets.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    groups = stored(sets.join(smallest, "component").select("set_id", "component_id"), "groups")
+    return docs.join(groups, "set_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
