@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,13 @@ def _set_id(grams: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "big", signed=True) if len(grams) else None
 
 
+def _parities(grams: np.ndarray, bits: int) -> bytes:
+    """For each of ``bits`` classes of n-grams whether their number is odd."""
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
 def _describe(words: int):
-    """Per document its set's size and id, and per task counters of n-grams that are frequent there."""
+    """Per document its set's size, id and a sketch that grows with the set, and per task counters of n-grams that are frequent there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for part in text_slices([batch], "text", _SLICE_BYTES) for s in gram_sets(part["text"], words)]
@@ -69,7 +75,8 @@ def _describe(words: int):
                 pa.array(np.concatenate([[len(s) for s in sets], seen[often]]).astype(np.int64)),
                 pa.array([_set_id(s) for s in sets] + [None] * m, pa.int64()),
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(slots)]),
-            ], names=["doc_id", "size", "set_id", "slot"])
+                pa.array([_parities(s, max(256, 1 << (2 * len(s)).bit_length())) for s in sets] + [None] * m, pa.binary()),
+            ], names=["doc_id", "size", "set_id", "slot", "sketch"])
     return run
 
 
@@ -85,7 +92,7 @@ def _short_lists(words: int, percent: int, levels: Broadcast):
             for s in sets:
                 level = levels.value[(s >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)]
                 chosen.append(s[np.argsort(level, kind="stable")][:len(s) - needed_overlap(len(s), percent) + 1])
-                sketches.append(np.packbits(np.bincount((s & np.uint64(255)).astype(np.int64), minlength=256) & 1).tobytes())
+                sketches.append(_parities(s, 256))
             times = np.array([len(c) for c in chosen], np.int64)
             rows = np.repeat(np.arange(len(sets)), times)
             yield pa.RecordBatch.from_arrays([
@@ -217,6 +224,26 @@ def _probe(percent: int):
     return run
 
 
+def _same_length(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fold the longer of two sketches until both have as many classes."""
+    while len(x) != len(y):
+        few, many = sorted((x, y), key=len)
+        x, y = few, many[:len(many) // 2] ^ many[len(many) // 2:]
+    return x, y
+
+
+def _plausible(percent: int):
+    """Drop pairs whose sketches differ in more classes than similar sets can differ in n-grams."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = []
+            for x, y, both in zip(batch["sketch"], batch["other_sketch"], pc.add(batch["size"], batch["other_size"]).to_pylist()):
+                x, y = _same_length(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8))
+                good.append(int(np.bitwise_count(x ^ y).sum()) * (100 + percent) <= both * (100 - percent))
+            yield batch.select(["set_id", "other"]).filter(pa.array(good, pa.bool_()))
+    return run
+
+
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", _SLICE_BYTES):
@@ -259,9 +286,16 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR, words: int = WO
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(texts.mapInArrow(_describe(words), "doc_id long, size long, set_id long, slot long"), "described")
+    described = stored(texts.mapInArrow(_describe(words), "doc_id long, size long, set_id long, slot long, sketch binary"), "described")
     docs = described.where("slot is null").select("doc_id", "size", "set_id")
     firsts = stored(docs.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "firsts")
+    sketches = described.join(firsts, ["set_id", "doc_id"], "left_semi").select("set_id", "size", "sketch")
+
+    def plausible(pairs: DataFrame, name: str) -> DataFrame:
+        others = sketches.select(F.col("set_id").alias("other"), F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
+        return stored(pairs.join(sketches, "set_id").join(others, "other").select("set_id", "other", "size", "other_size", "sketch", "other_sketch")
+                      .mapInArrow(_plausible(percent), "set_id long, other long"), name)
+
 
     counters = described.where("slot is not null").groupBy("slot").agg(F.sum("size").alias("n")).toArrow()
     levels = np.zeros(1 << _COUNTER_BITS, np.uint8)
@@ -269,7 +303,7 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR, words: int = WO
     found = stored(texts.mapInArrow(_short_lists(words, percent, spark.sparkContext.broadcast(levels)), _POSTINGS)
                    .repartition("gram").sortWithinPartitions("gram", "size", "set_id")
                    .mapInArrow(_first_pairs(percent), "set_id long, other long, gram long, size int, sketch binary"), "pairs")
-    pairs = stored(found.where("other is not null").select("set_id", "other").distinct(), "candidates")
+    pairs = plausible(found.where("other is not null").select("set_id", "other").distinct(), "candidates")
     one_each = pairs.groupBy(F.col("other").alias("set_id")).agg(F.min("set_id").alias("other"))
     linked = components(_similar(one_each, texts, firsts, words, percent))
 
@@ -280,7 +314,7 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR, words: int = WO
     late = (component_of(found.where("other is null").drop("other"), "set_id", "component")
             .repartition("gram").sortWithinPartitions("gram", "size").mapInArrow(_cross_pairs(percent), "set_id long, other long"))
     apart = component_of(component_of(pairs, "set_id", "component"), "other", "other_component").where("component <> other_component")
-    rest = stored(apart.select("set_id", "other").unionByName(late).distinct().join(
+    rest = plausible(apart.select("set_id", "other").unionByName(late).distinct().join(
         one_each.select(F.col("other").alias("set_id"), F.col("set_id").alias("other")), ["set_id", "other"], "left_anti"), "rest")
     more = _similar(rest, texts, firsts, words, percent)
     if not more.isEmpty():
