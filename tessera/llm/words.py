@@ -29,29 +29,46 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_hashes(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of all texts in order, and how many each text has.
+def find_words(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, where their words and texts begin in them, and how many words each text has.
 
-    A null text has no words. A-Z count as lower case. Two words of a corpus
-    share a hash with a chance of about one in 2**64 for each pair.
+    The first array holds bytes, the third has the end of the last text as well.
     """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
-    _, at, data = texts.buffers()
-    ends = np.frombuffer(at, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
-    counts = np.zeros(len(texts), np.int64)
-    if ends[-1] == ends[0]:
-        return np.zeros(0, np.uint64), counts
-    code = codes[np.frombuffer(data, np.uint8)[ends[0]:ends[-1]]]
+    ends = np.zeros(1, np.int64)
+    if len(texts):
+        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    size = int(ends[-1] - ends[0])
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0]:ends[-1]] if size else np.zeros(0, np.uint8)
     ends = ends - ends[0]
-    inside = code > 0
+    inside = (codes > 0)[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     first = ends[:-1][ends[:-1] < ends[1:]]
     starts[first] = inside[first]
     begin = np.flatnonzero(starts)
+    return data, begin, ends, np.diff(np.searchsorted(begin, ends))
+
+
+def hash_words(data: np.ndarray, begin: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words that begin at these places."""
     if not len(begin):
-        return np.zeros(0, np.uint64), counts
-    offset = np.arange(len(code)) - begin[np.maximum(np.cumsum(starts) - 1, 0)]
-    offset[~inside] = 0
+        return np.zeros(0, np.uint64)
+    code = codes[data[begin[0]:]]
+    begin = begin - begin[0]
+    starts = np.zeros(len(code), bool)
+    starts[begin] = True
+    offset = np.arange(len(code)) - begin[np.cumsum(starts) - 1]
+    offset[code == 0] = 0
     power = np.cumprod(np.full(int(offset.max()) + 1, _BASE))
-    return mix(np.add.reduceat(code * power[offset], begin)), np.diff(np.searchsorted(begin, ends))
+    return mix(np.add.reduceat(code * power[offset], begin))
+
+
+def word_hashes(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of all texts in order, and how many each text has.
+
+    A null text has no words. A-Z count as lower case. Two words of a corpus
+    share a hash with a chance of about one in 2**64 for each pair.
+    """
+    data, begin, _, counts = find_words(texts, codes)
+    return hash_words(data, begin, codes), counts
