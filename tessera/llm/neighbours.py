@@ -24,6 +24,8 @@ COPIES, COPY_RATIO = 8, 1.2
 BEHIND = 0.4
 #: A query looks into so many lists at most, each at most this much farther than its nearest.
 PROBES, PROBE_RATIO = 96, 1.6
+#: It looks into so many lists in any case: a centroid may happen to lie next to it.
+LEAST_PROBES = 24
 #: Vectors or queries that are compared in one go.
 BLOCK = 1024
 
@@ -110,7 +112,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _assign(lists: Broadcast, most: int, ratio: float, spread: bool):
+def _assign(lists: Broadcast, most: int, ratio: float, spread: bool, least: int = 1):
     """One row for each vector and list; with ``spread``, lists that lie behind a chosen one are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = lists.value
@@ -119,7 +121,9 @@ def _assign(lists: Broadcast, most: int, ratio: float, spread: bool):
             for at in range(0, batch.num_rows, step):
                 part = batch.slice(at, step)
                 found, far = nearest_lists(_matrix(part["vector"]).astype(np.float32), index, most)
-                keep = np.isfinite(far) & (far <= ratio * far[:, :1] + 1e-9)
+                keep = far <= ratio * far[:, :1] + 1e-9
+                keep[:, :least] = True
+                keep &= np.isfinite(far)
                 for j in range(1, found.shape[1] if spread else 0):
                     between = np.linalg.norm(index.centroids[found[:, j]][:, None] - index.centroids[found[:, :j]], axis=2)
                     keep[:, j] &= ~((between < BEHIND * far[:, j, None]) & keep[:, :j]).any(1)
@@ -198,7 +202,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, most: int = 10) -
     postings = stored(rows.mapInArrow(_assign(lists, COPIES, COPY_RATIO, True), schema), "postings")
     asked = queries.where(usable("embedding") & (F.size("embedding") == lengths["length"])).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(rows.schema["vector"].dataType).alias("vector"))
-    probes = stored(asked.mapInArrow(_assign(lists, PROBES, PROBE_RATIO, False), schema), "probes")
+    probes = stored(asked.mapInArrow(_assign(lists, PROBES, PROBE_RATIO, False, LEAST_PROBES), schema), "probes")
     pairs = _blocks(probes, "query_ids", "query_vectors").join(_blocks(postings, "vec_ids", "vectors"), "list")
     found = pairs.select("query_ids", "query_vectors", "vec_ids", "vectors").mapInArrow(_compare(most), "query_id long, vec_id long, score double").distinct()
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
