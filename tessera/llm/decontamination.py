@@ -90,7 +90,7 @@ def _search(postings: pa.Table, windows: np.ndarray, length: np.ndarray, item: n
     terms = lists["term"].to_numpy().view(np.uint64)
     by_hash = np.argsort(terms)
     places = lists["positions"].combine_chunks()
-    sizes = np.diff(places.offsets.to_numpy())
+    sizes = np.diff(places.offsets.to_numpy()).astype(np.int64)
     places = places.flatten().to_numpy().astype(np.int64)
     span = int(places.max()) + 4 * _GAP
     keys = places + np.repeat(np.arange(len(sizes)), sizes) * span + _GAP  # sorted: by term, then by place
