@@ -19,10 +19,13 @@ def payload_text(value: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object.
 
-    Empty text, truncated objects, arrays, bare words and NULL are not.
+    Empty text, truncated objects, arrays, bare words and NULL are not, nor
+    is an object with other text after it or with keys in single quotes.
     """
     neutral = F.regexp_replace(text, _NON_NUMERIC_TOKEN, "$1null")
-    return F.coalesce(F.json_object_keys(neutral).isNotNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), neutral, F.lit("]"))) == 1
+    quoted = ~text.contains("'") | F.try_parse_json(neutral).isNotNull()
+    return F.coalesce(F.json_object_keys(neutral).isNotNull() & alone & quoted, F.lit(False))
 
 
 def _wrong_type(text: Column, name: str, kind: str) -> Column:
@@ -35,6 +38,9 @@ def _wrong_type(text: Column, name: str, kind: str) -> Column:
 
 CORRUPT = "_corrupt"
 
+# A closing brace followed by anything that cannot follow it inside an object.
+_TEXT_AFTER_OBJECT = r"\}\s*[^\s,\]}]"
+
 
 def decode_json(df: DataFrame, text: str, schema: StructType, accepted: str = "accepted") -> DataFrame:
     """Add one strictly typed column per schema field and an ``accepted`` flag.
@@ -45,14 +51,18 @@ def decode_json(df: DataFrame, text: str, schema: StructType, accepted: str = "a
     expected, or a number where text is expected. The bare ``NaN`` token
     reads as NaN. Fields of rejected rows are NULL.
 
-    The JSON is parsed once per row. Only rows the parser marks as corrupt,
-    which includes rows with a wrongly typed field, are checked again.
+    The JSON is parsed once per row: the parsed value passes through an
+    explode of one element, below which Spark cannot copy the parse into
+    later filters. Only rows the parser marks as corrupt, which includes rows
+    with a wrongly typed field, and rows with text after a brace are checked
+    again.
     """
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
-    parsed = df.withColumn("_json", F.from_json(
-        F.col(text), with_corrupt, {"columnNameOfCorruptRecord": CORRUPT}))
+    parsed = df.withColumn("_json", F.explode(F.array(F.from_json(
+        F.col(text), with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}))))
     raw = F.col(text)
-    ok = F.col("_json").isNotNull() & (F.col("_json." + CORRUPT).isNull() | is_json_object(raw))
+    ok = F.col("_json").isNotNull() & (
+        (F.col("_json." + CORRUPT).isNull() & ~raw.rlike(_TEXT_AFTER_OBJECT)) | is_json_object(raw))
     cols = []
     for f in schema.fields:
         c = F.col("_json." + f.name)

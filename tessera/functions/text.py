@@ -33,8 +33,11 @@ def decimal_comma(c: Column) -> Column:
 
 
 def to_double(c: Column) -> Column:
-    """Parse text as a number; text that is not a number gives NULL."""
-    return c.try_cast("double")
+    """Parse text as a number; text that is not a number gives NULL.
+
+    A number with a type letter, such as ``180d``, is not a number here.
+    """
+    return F.when(~c.rlike(r"[0-9.][dDfF]\s*$"), c.try_cast("double"))
 
 
 def nan_to_null(c: Column) -> Column:

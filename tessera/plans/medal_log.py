@@ -96,9 +96,9 @@ def medal_log_gaps(log: DataFrame, max_gap_seconds: int = 180, bucket_seconds: i
 
 # ---------------------------------------------------------------- jobs
 
-def run_log_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Freshness of the medal log against the current time."""
-    return log_freshness(read_table(spark, tables_dir, "medal_log"))
+def run_log_freshness(spark: SparkSession, tables_dir: str, now=None, max_age_seconds: int = 30) -> DataFrame:
+    """Freshness of the medal log at ``now``, by default the current time."""
+    return log_freshness(read_table(spark, tables_dir, "medal_log"), now, max_age_seconds)
 
 
 def run_latest_medal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

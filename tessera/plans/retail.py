@@ -309,9 +309,9 @@ def shop_report(spark: SparkSession, landing_dir: str, ages=COHORT_AGES, k: int
     return _top_shares(shares, ages, k)
 
 
-def as_text(df: DataFrame, n: int = 100) -> str:
-    """The first ``n`` rows of a small result as aligned text."""
-    rows = [[str(v) for v in r] for r in df.take(n)]
+def as_text(df: DataFrame) -> str:
+    """All rows of a small result, such as totals per category, as aligned text."""
+    rows = [[str(v) for v in r] for r in df.collect()]
     header = df.columns
     widths = [max([len(h)] + [len(r[i]) for r in rows]) for i, h in enumerate(header)]
     lines = [" | ".join(h.ljust(w) for h, w in zip(header, widths))]

@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 
 # CSV options that keep text exactly as written: outer spaces survive, an
 # empty field stays an empty string and NULL is written as \N (the usual
-# marker of database dumps). Values may span lines; quotes are doubled.
+# marker of database dumps). Quotes are doubled. A large file is split among
+# tasks; pass multiLine="true" for files whose values span lines, which one task
+# reads as a whole.
 CSV_TEXT_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "escape": '"',
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",

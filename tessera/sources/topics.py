@@ -11,6 +11,8 @@ the row shape only, so they run unchanged on either.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,11 +53,13 @@ class Topic:
 def kafka_read_options(topics: list[str], options: dict[str, str], starting: str = "earliest",
                        streaming: bool = True) -> dict[str, str]:
     """Options for Spark's Kafka source over one or several topics."""
-    opts = {**options, "subscribe": ",".join(topics), "startingOffsets": starting}
+    opts = {**options, "subscribe": ",".join(topics)}
+    if starting in ("earliest", "latest"):
+        opts["startingOffsets"] = starting
+    else:
+        opts["startingTimestamp"] = str(round(_utc(starting).timestamp() * 1000))
     if not streaming:
         opts["endingOffsets"] = "latest"
-    else:
-        opts.setdefault("failOnDataLoss", "false")
     return opts
 
 
@@ -64,8 +68,18 @@ def read_topics(spark: SparkSession, topics: list[Topic], streaming: bool,
     """Read one or several topics as one table of messages.
 
     Topics that share a location are read in one scan and told apart by
-    the ``topic`` column.
+    the ``topic`` column; other locations are read beside it. From a folder,
+    ``latest`` gives messages stamped from now on. A stream that restarts
+    should rather pass the time of its first start (ISO 8601, UTC), which both
+    kinds of location accept.
     """
+    places: dict[tuple, list[Topic]] = {}
+    for topic in topics:
+        places.setdefault((topic.path, topic.glob, tuple(sorted(topic.kafka.items()))), []).append(topic)
+    return reduce(DataFrame.unionByName, (_read_location(spark, found, streaming, starting) for found in places.values()))
+
+
+def _read_location(spark: SparkSession, topics: list[Topic], streaming: bool, starting: str) -> DataFrame:
     first = topics[0]
     names = [t.name for t in topics]
     if first.is_kafka():
@@ -78,13 +92,21 @@ def read_topics(spark: SparkSession, topics: list[Topic], streaming: bool,
         reader = reader.option("pathGlobFilter", first.glob)
     if streaming and first.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(first.max_files_per_trigger))
-    df = reader.parquet(first.path)
-    return df.where(F.col("topic").isin(names))
+    df = reader.parquet(first.path).where(F.col("topic").isin(names))
+    if starting == "earliest":
+        return df
+    since = datetime.now(UTC) if starting == "latest" else _utc(starting)
+    return df.where(F.col("timestamp") >= F.timestamp_micros(F.lit(round(since.timestamp() * 1_000_000))))
+
+
+def _utc(time: str) -> datetime:
+    found = datetime.fromisoformat(time)
+    return found if found.tzinfo else found.replace(tzinfo=UTC)
 
 
 def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False,
                starting: str = "earliest") -> DataFrame:
-    """Read one topic from ``starting`` (``earliest`` or ``latest``)."""
+    """Read one topic from ``starting`` (``earliest``, ``latest`` or a time)."""
     return read_topics(spark, [topic], streaming, starting)
 
 
