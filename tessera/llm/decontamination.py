@@ -19,7 +19,7 @@ WINDOW = 10
 #: How far a word may stand from its place in a near match.
 SLOP = 2
 #: Bytes of text in one segment of the index.
-SEGMENT_BYTES = 3_000_000
+SEGMENT_BYTES = 2_000_000
 #: Benchmark text searched at once, in characters; more is searched in several blocks.
 BLOCK_CHARS = 8_000_000
 

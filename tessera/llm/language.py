@@ -24,7 +24,7 @@ TRIGRAM_WEIGHT = 0.2
 NO_LANGUAGE = 0.01
 
 _BITS = 16
-_SLICE_BYTES = 2_000_000
+_SLICE_BYTES = 1_000_000
 #: The name of texts that fit no known language.
 UNKNOWN = "und"
 

@@ -22,7 +22,7 @@ SIMILAR = 90
 #: Words in an n-gram.
 WORDS = 3
 
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 1_500_000
 #: Counters of how frequent n-grams are; n-grams share them by hash, so their size is fixed.
 _COUNTER_BITS = 22
 #: Lists up to this length plus one are compared in full at once.
