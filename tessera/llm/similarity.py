@@ -31,6 +31,8 @@ _NEIGHBOURS = 8
 _HUBS = 64
 #: Candidates for the next hub.
 _TRIALS = 16
+#: Documents of a long list that are compared with as many others in one go.
+_BLOCK = 1024
 _POSTINGS = "gram long, size int, set_id long, sketch binary"
 
 
@@ -192,10 +194,11 @@ def _first_pairs(percent: int):
 
 
 def _cross_pairs(percent: int):
-    """All pairs of a long list that may be similar and are not in one component yet."""
+    """All pairs of two blocks of a long list, or of one, that may be similar and are not in one component yet."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _lists(batches):
-            grams, size, sets, component = (table[c].to_numpy() for c in ("gram", "size", "set_id", "component"))
+            grams, size, sets, component, block, other = (
+                table[c].to_numpy() for c in ("gram", "size", "set_id", "component", "block", "other_block"))
             sketch = _sketches(table)
             begin = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
             for b, e in zip(begin, np.append(begin[1:], len(grams))):
@@ -203,7 +206,7 @@ def _cross_pairs(percent: int):
                     # Rows are sorted by size: similar documents end where sizes are too large.
                     to = b + int(np.searchsorted(size[b:e], size[i] * 100 // percent, side="right"))
                     j = np.arange(i + 1, to)
-                    j = j[component[j] != component[i]]
+                    j = j[(component[j] != component[i]) & ((block[j] != block[i]) | (block[i] == other[i]))]
                     j = j[_may_link(size[i], size[j], sketch[i], sketch[j], percent)] if len(j) else j
                     if len(j):
                         yield pa.RecordBatch.from_arrays([
@@ -211,6 +214,20 @@ def _cross_pairs(percent: int):
     return run
 
 
+def _block_pairs(lists: DataFrame) -> DataFrame:
+    """Long lists that still span several components, cut into blocks that meet two by two, sorted by size.
+
+    ``gram`` becomes a key of the list and its two blocks, so that a list of
+    any length is spread over many tasks.
+    """
+    open_ = lists.groupBy("gram").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"), F.min("component").alias("least"),
+                                      F.max("component").alias("most")).where("least <> most").select("gram", "blocks")
+    met = (lists.join(open_, "gram").withColumn("block", F.pmod("set_id", "blocks").cast("int"))
+           .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    key = F.xxhash64("gram", F.least("block", "other_block"), F.greatest("block", "other_block"))
+    return met.withColumn("gram", key).drop("blocks").repartition("gram").sortWithinPartitions("gram", "size")
+
+
 def _probe(percent: int):
     """Keep pairs whose full overlap is large enough: the members of the smaller set are looked up in the larger by binary search."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,7 +313,6 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR, words: int = WO
         return stored(pairs.join(sketches, "set_id").join(others, "other").select("set_id", "other", "size", "other_size", "sketch", "other_sketch")
                       .mapInArrow(_plausible(percent), "set_id long, other long"), name)
 
-
     counters = described.where("slot is not null").groupBy("slot").agg(F.sum("size").alias("n")).toArrow()
     levels = np.zeros(1 << _COUNTER_BITS, np.uint8)
     levels[counters["slot"].to_numpy()] = np.log2(counters["n"].to_numpy()).astype(np.uint8)
@@ -311,8 +327,8 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR, words: int = WO
         known = linked.select(F.col("node").alias(key), F.col("component").alias(name))
         return table.join(known, key, "left").withColumn(name, F.coalesce(name, key))
 
-    late = (component_of(found.where("other is null").drop("other"), "set_id", "component")
-            .repartition("gram").sortWithinPartitions("gram", "size").mapInArrow(_cross_pairs(percent), "set_id long, other long"))
+    late = _block_pairs(component_of(found.where("other is null").drop("other"), "set_id", "component")).mapInArrow(
+        _cross_pairs(percent), "set_id long, other long")
     apart = component_of(component_of(pairs, "set_id", "component"), "other", "other_component").where("component <> other_component")
     rest = plausible(apart.select("set_id", "other").unionByName(late).distinct().join(
         one_each.select(F.col("other").alias("set_id"), F.col("set_id").alias("other")), ["set_id", "other"], "left_anti"), "rest")

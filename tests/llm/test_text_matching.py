@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tessera.llm import similarity
 from tessera.llm.components import components
 from tessera.llm.decontamination import contamination
 from tessera.llm.similarity import similar_groups
@@ -35,8 +36,9 @@ def grams(text, n):
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if len(words) >= n else {tuple(words)} if words else set()
 
 
-@pytest.mark.parametrize("percent, words", [(90, 3), (80, 5)])
-def test_groups_equal_those_of_all_pairs(spark, texts, percent, words):
+@pytest.mark.parametrize("percent, words, block", [(90, 3, 1024), (90, 3, 7), (80, 5, 20)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, texts, percent, words, block):
+    monkeypatch.setattr(similarity, "_BLOCK", block)
     sets = [grams(t, words) for t in texts]
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
