@@ -85,8 +85,7 @@ def clean_athlete_bio(bio: DataFrame) -> DataFrame:
 
 
 def athlete_bio_rejections(bio: DataFrame) -> DataFrame:
-    """Distinct profile rows that cleaning rejects, with the first rule failed."""
+    """Profile rows that cleaning rejects, with the first rule failed; ``bio`` has no repeated rows."""
     reason = measure_rejection(F.col("height"), F.col("weight"))
-    return (bio.distinct()
-               .select("athlete_id", "height", "weight", reason.alias("reason"))
-               .where(F.col("reason").isNotNull()))
+    return (bio.select("athlete_id", "height", "weight", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import MEDALS, medal_label
-from tessera.operators.cleaning import athlete_bio_rejections, clean_athlete_bio
+from tessera.operators.cleaning import athlete_bio_rejections, clean_athlete_bio, clean_measures
+from tessera.operators.reuse import cached
 from tessera.session import new_work_dir
 from tessera.sources.files import parquet_overwrite, read_table
 
@@ -84,13 +85,14 @@ def approx_sport_measure_quantiles(results: DataFrame, bio: DataFrame,
 
 def bio_quarantine(bio: DataFrame) -> DataFrame:
     """Distinct profile rows that cleaning rejects, with the first rule each fails."""
-    return athlete_bio_rejections(bio)
+    return athlete_bio_rejections(bio.distinct())
 
 
 def split_bio(bio: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean profiles and rejected ones to two tables beside each other."""
-    parquet_overwrite(clean_athlete_bio(bio), clean_path)
-    parquet_overwrite(athlete_bio_rejections(bio), quarantine_path)
+    """Write clean profiles and rejected ones to two tables beside each other; repeats are removed once for both."""
+    with cached(bio.distinct()) as profiles:
+        parquet_overwrite(clean_measures(profiles), clean_path)
+        parquet_overwrite(athlete_bio_rejections(profiles), quarantine_path)
 
 
 # ---------------------------------------------------------------- jobs

@@ -91,27 +91,17 @@ def sensor_quarantine(messages: DataFrame) -> DataFrame:
             .select("partition", "offset", F.col("text").alias("value"), "reason"))
 
 
-def split_readings(messages: DataFrame, path: str) -> tuple[str, str]:
-    """Decode once and write readings and quarantine as one table partitioned by status.
+def split_readings(messages: DataFrame, path: str) -> None:
+    """Write readings and quarantined messages to two tables side by side.
 
-    Returns the locations of the accepted readings and of the quarantine.
-    One scan and one JSON parse serve both outputs.
+    They are ``path/table=readings`` and ``path/table=quarantine``. One scan and one JSON parse serve both; a message
+    that decodes but lacks its time or sensor is in both tables.
     """
-    decoded = decode_readings(messages)
-    status = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
-    out = decoded.select(
-        *READING_COLUMNS, "reason", F.when(F.col("reason").isNotNull(), F.col("text")).alias("value"),
-        status.alias("status"))
-    parquet_overwrite(out, path, partition_by=["status"])
-    return f"{path}/status=accepted", path
-
-
-def read_split_readings(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    table = spark.read.parquet(path)
-    readings = table.where(F.col("status") == "accepted").select(*READING_COLUMNS)
-    quarantine = (table.where(F.col("reason").isNotNull())
-                  .select("partition", "offset", "value", "reason"))
-    return readings, quarantine
+    tables = F.array_compact(F.array(F.when(F.col("accepted"), F.lit("readings")),
+                                     F.when(F.col("reason").isNotNull(), F.lit("quarantine"))))
+    out = decode_readings(messages).withColumn("table", F.explode(tables)).withColumn(
+        "value", F.when(F.col("table") == "quarantine", F.col("text")))
+    parquet_overwrite(out.select(*READING_COLUMNS, "value", "reason", "table"), path, partition_by=["table"])
 
 
 # ---------------------------------------------------------------- windows
@@ -377,35 +367,33 @@ def sensor_silences(messages: DataFrame, gap_seconds: int = 60) -> DataFrame:
 
 # ---------------------------------------------------------------- late readings
 
-def late_sensor_readings(readings: DataFrame, trigger_seconds: int = 60,
-                         delay_seconds: int = WATERMARK_DELAY_SECONDS,
+def late_sensor_readings(readings: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
                          slide_seconds: int = 30, size_seconds: int = 60) -> DataFrame:
-    """Readings a window stream would leave out because their windows had closed.
+    """Readings that arrived after some of their windows had closed.
 
-    The stream is taken to run one micro-batch per ``trigger_seconds`` of
-    broker time. During a batch its watermark is the greatest event time of
-    all earlier batches minus the delay; a reading misses every window whose
-    end is at or before that watermark. One row per reading that misses at
-    least one of its windows, with the watermark it met and how many of its
-    windows it missed.
+    A window closes once a reading arrives whose event time is at least
+    ``delay_seconds`` past the window's end. Readings arrive in the order of
+    broker time, then partition and offset. One row per reading that came too
+    late for at least one of its windows, with the watermark it met (the
+    greatest event time that arrived before it, minus the delay) and how many
+    of its windows it missed. Readings without an event time are left out.
 
-    The running maximum is taken over one row per batch (bounded by the time
-    the topic spans, not by its volume) and joined back on the batch number.
+    The greatest earlier event time is found within each minute of arrival and
+    carried from minute to minute over one row each, so no task orders the topic.
     """
-    batch = F.floor(F.unix_seconds(F.col("timestamp")) / trigger_seconds).alias("batch")
-    timed = readings.where(F.col("event_time").isNotNull()).withColumn("batch", batch)
-    per_batch = timed.groupBy("batch").agg(F.max("event_time").alias("batch_max"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "batch", (F.max("batch_max").over(earlier)
-                  - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"))
-    e = F.unix_seconds(F.col("event_time"))
-    last_end = F.floor(e / slide_seconds) * slide_seconds + size_seconds
-    ends = [last_end - i * slide_seconds for i in range(size_seconds // slide_seconds)]
-    wm = F.unix_seconds(F.col("watermark"))
-    missed = sum((F.when(end <= wm, 1).otherwise(0) for end in ends), F.lit(0))
-    return (timed.join(marks, "batch").withColumn("missed_windows", missed)
-            .where(F.col("missed_windows") > 0)
+    timed = readings.where(F.col("event_time").isNotNull()).withColumn("minute", F.date_trunc("minute", "timestamp"))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (timed.groupBy("minute").agg(F.max("event_time").alias("latest"))
+               .select(F.col("minute").alias("_minute"), F.max("latest").over(earlier).alias("carried")))
+    before = Window.partitionBy("minute").orderBy("timestamp", "partition", "offset").rowsBetween(
+        Window.unboundedPreceding, -1)
+    seen = (timed.withColumn("within", F.max("event_time").over(before))
+            .join(carried, F.col("minute").eqNullSafe(F.col("_minute")))
+            .withColumn("watermark", F.greatest("carried", "within") - F.make_dt_interval(secs=F.lit(delay_seconds))))
+    last_end = F.floor(F.unix_seconds("event_time") / slide_seconds) * slide_seconds + size_seconds
+    closed = [F.when(last_end - i * slide_seconds <= F.unix_seconds("watermark"), 1).otherwise(0)
+              for i in range(size_seconds // slide_seconds)]
+    return (seen.withColumn("missed_windows", sum(closed, F.lit(0))).where(F.col("missed_windows") > 0)
             .select("partition", "offset", "sensor_id", "event_time",
                     F.col("timestamp").alias("arrived_at"), "watermark", "missed_windows"))
 
@@ -421,16 +409,18 @@ def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_decode_sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode the topic from the start; readings and quarantine land in one table."""
-    work = new_work_dir(spark, "sensor_decode")
-    split_readings(_messages(spark, tables_dir), work)
-    return read_split_readings(spark, work)[0]
+    """Decode the topic from the start into a table of readings, and set unusable messages aside in another."""
+    messages, path = _messages(spark, tables_dir), new_work_dir(spark, "sensor_decode")
+    split_readings(messages, path)
+    tables = spark.read.schema(sensor_readings(messages).schema.add("table", "string")).parquet(path)
+    return tables.where(F.col("table") == "readings").select(*READING_COLUMNS)
 
 
 def run_sensor_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "sensor_decode")
-    split_readings(_messages(spark, tables_dir), work)
-    return read_split_readings(spark, work)[1]
+    """Write the messages that cannot be used to their own table, and return it."""
+    path = new_work_dir(spark, "sensor_quarantine")
+    parquet_overwrite(sensor_quarantine(_messages(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def run_sensor_window_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -486,7 +476,11 @@ def run_noisiest_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_late_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_sensor_readings(sensor_readings(_messages(spark, tables_dir)))
+    """Readings that came too late for their windows; the topic is decoded once and written down."""
+    path = new_work_dir(spark, "sensor_arrivals")
+    parquet_overwrite(sensor_readings(_messages(spark, tables_dir)).select(
+        "partition", "offset", "timestamp", "sensor_id", "event_time"), path)
+    return late_sensor_readings(spark.read.parquet(path))
 
 
 # ---------------------------------------------------------------- reference SQL
