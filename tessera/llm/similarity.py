@@ -33,6 +33,8 @@ _HUBS = 64
 _TRIALS = 16
 #: Documents of a long list that are compared with as many others in one go.
 _BLOCK = 1024
+#: Parts in which a long list is joined, so that it does not meet in one task there.
+_PARTS = 16
 _POSTINGS = "gram long, size int, set_id long, sketch binary"
 
 
@@ -222,10 +224,11 @@ def _block_pairs(lists: DataFrame) -> DataFrame:
     """
     open_ = lists.groupBy("gram").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"), F.min("component").alias("least"),
                                       F.max("component").alias("most")).where("least <> most").select("gram", "blocks")
-    met = (lists.join(open_, "gram").withColumn("block", F.pmod("set_id", "blocks").cast("int"))
+    parts = open_.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    met = (lists.withColumn("part", F.pmod(F.hash("set_id"), F.lit(_PARTS))).join(parts, ["gram", "part"]).withColumn("block", F.pmod("set_id", "blocks").cast("int"))
            .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     key = F.xxhash64("gram", F.least("block", "other_block"), F.greatest("block", "other_block"))
-    return met.withColumn("gram", key).drop("blocks").repartition("gram").sortWithinPartitions("gram", "size")
+    return met.withColumn("gram", key).drop("blocks", "part").repartition("gram").sortWithinPartitions("gram", "size")
 
 
 def _probe(percent: int):
