@@ -16,24 +16,26 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _without_nan(text: Column) -> Column:
+    return F.regexp_replace(text, _NON_NUMERIC_TOKEN, "$1null")
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object.
 
     Empty text, truncated objects, arrays, bare words and NULL are not, nor
     is an object with other text after it or with keys in single quotes.
     """
-    neutral = F.regexp_replace(text, _NON_NUMERIC_TOKEN, "$1null")
+    neutral = _without_nan(text)
     alone = F.json_array_length(F.concat(F.lit("["), neutral, F.lit("]"))) == 1
     quoted = ~text.contains("'") | F.try_parse_json(neutral).isNotNull()
     return F.coalesce(F.json_object_keys(neutral).isNotNull() & alone & quoted, F.lit(False))
 
 
-def _wrong_type(text: Column, name: str, kind: str) -> Column:
-    """The raw text shows field ``name`` with a token of the wrong JSON kind."""
-    key = '"' + name + '"\\s*:\\s*'
-    if kind == "text":
-        return text.rlike(key + '[^"\\sn]')
-    return text.rlike(key + '"')
+def _is_quoted(text: Column, name: str) -> Column:
+    """True when the object's own field ``name`` holds a JSON string, whatever nested fields of that name hold."""
+    field = F.variant_get(F.try_parse_json(_without_nan(text)), f"$['{name}']", "variant")
+    return F.schema_of_variant(field) == "STRING"
 
 
 CORRUPT = "_corrupt"
@@ -67,10 +69,11 @@ def decode_json(df: DataFrame, text: str, schema: StructType, accepted: str = "a
     for f in schema.fields:
         c = F.col("_json." + f.name)
         if isinstance(f.dataType, StringType):
-            suspicious = c.rlike("^[-0-9tf\\[{]")
-            c = F.when(suspicious & _wrong_type(raw, f.name, "text"), F.lit(None)).otherwise(c)
+            suspicious = c.rlike('^("?([-+0-9]|NaN|Infinity|INF)|[\\[{]|true$|false$)') & raw.rlike(f'"{f.name}"\\s*:\\s*[^"\\sn]')
+            c = F.when(suspicious & ~_is_quoted(raw, f.name), F.lit(None)).otherwise(c)
         elif isinstance(f.dataType, (DoubleType, FloatType)):
-            c = F.when(F.isnan(c) & _wrong_type(raw, f.name, "number"), F.lit(None)).otherwise(c)
+            suspicious = F.isnan(c) | (F.abs(c) == float("inf"))
+            c = F.when(suspicious & _is_quoted(raw, f.name), F.lit(None)).otherwise(c)
         cols.append(F.when(F.col(accepted), c).cast(f.dataType).alias(f.name))
     return (parsed.withColumn(accepted, F.coalesce(ok, F.lit(False)))
             .select(*[F.col("`" + c + "`") for c in df.columns], accepted, *cols))

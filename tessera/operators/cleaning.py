@@ -27,11 +27,6 @@ def require_not_null(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.where(cond)
 
 
-def not_null_flag(df: DataFrame) -> Column:
-    """True for a row with no NULL in any column."""
-    return reduce(lambda a, b: a & b, [F.col(_quoted(c)).isNotNull() for c in df.columns])
-
-
 def map_strings(df: DataFrame, fn) -> DataFrame:
     """Apply ``fn`` to every top-level string column in one projection."""
     cols = []

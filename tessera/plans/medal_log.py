@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from tessera.functions.text import MEDALS
-from tessera.functions.time import now_literal
+from tessera.functions.time import is_recent
 from tessera.operators.aggregates import last_by
 from tessera.sources.files import read_table
 
@@ -60,7 +59,7 @@ def log_freshness(log: DataFrame, now=None, max_age_seconds: int = 30) -> DataFr
     0 for a stale or empty log. The latest time is a scalar subquery.
     """
     latest = log.select(F.max("created_at")).scalar()
-    fresh = latest >= now_literal(now) - F.make_dt_interval(secs=F.lit(max_age_seconds))
+    fresh = is_recent(latest, max_age_seconds, now)
     return log.agg(F.count_if((F.col("created_at") == latest) & fresh).alias("fresh_rows"))
 
 
@@ -129,6 +128,3 @@ SELECT count(*) FILTER (WHERE created_at = (SELECT max(created_at) FROM medal_lo
                         AND (SELECT max(created_at) FROM medal_log) >= now() - INTERVAL 30 SECOND)
        AS fresh_rows FROM medal_log
 """
-
-# The medal labels a snapshot may count.
-SNAPSHOT_LABELS = MEDALS

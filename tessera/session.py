@@ -37,14 +37,16 @@ def build_session(app_name: str = "tessera", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is the folder named by ``spark.checkpoint.dir``. When a deployment
-    leaves that unset, the session's warehouse folder is used instead, which
-    on a cluster is shared storage as well.
+    It is the folder named by ``spark.checkpoint.dir``. Where that is unset, a
+    local session uses its warehouse folder; on a cluster it is an error,
+    since executors may not see that folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_tessera"
     return root.rstrip("/")
 

@@ -26,6 +26,18 @@ def test_only_single_json_objects_are_accepted(spark):
     assert {r.t: r.a for r in found}['{"a":"1"}'] is None
 
 
+def test_fields_of_the_wrong_kind_are_null(spark):
+    nan, inf = float("nan"), float("inf")
+    wanted = {
+        '{"a":"NaN","b":NaN}': (None, None), '{"a":"Infinity","b":7}': (None, None), '{"a":Infinity,"b":"7x"}': (inf, "7x"),
+        '{"c":{"b":7,"a":"1"},"b":"7x","a":2}': (2.0, "7x"), '{"a":NaN,"b":"true"}': (nan, "true"), '{"b":true}': (None, None),
+        '{"b":[1],"a":null}': (None, None), '{"b":"[1]"}': (None, "[1]"), '{"b":null,"a":1e400}': (inf, None),
+    }
+    schema = StructType([StructField("a", DoubleType()), StructField("b", StringType())])
+    found = decode_json(spark.createDataFrame([(t,) for t in wanted], "t string"), "t", schema).collect()
+    assert {r.t: repr((r.a, r.b)) for r in found} == {t: repr(v) for t, v in wanted.items()}
+
+
 def test_messages_are_parsed_once(spark, sf):
     plan = sensors.run_hourly_sensor_stats(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
