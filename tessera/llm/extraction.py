@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Iterator, Set
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,21 @@ _FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "fie
 _ARTICLE = {"article", "main"}
 #: Words in class, id and role that tell what an element is for.
 _WORDS = (
-    "ad ads advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice alert comment comments replies "
-    "respond sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead share sharing social related widget popup modal newsletter "
+    "ad ads advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice alert "
+    "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer share sharing social related widget popup modal newsletter "
     "subscribe signup login search pagination pager complementary contentinfo toolbar")
-_PURPOSE = re.compile(rf"""(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?|[^\s"'>]*?)(?<![a-z])(?:{"|".join(_WORDS.split())})(?![a-z])""")
+_REPLY_WORDS = "comment comments replies respond"
+#: Within an article these stand for its own title.
+_HEAD_WORDS = "header masthead"
+
+
+def _purpose(words: str) -> re.Pattern[str]:
+    """Finds one of the words in class, id or role, but not in names like has-sidebar or comments-open, which tell of other elements."""
+    return re.compile(rf"""(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?|[^\s"'>]*?)(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?<!without-)"""
+                      rf"""(?:{"|".join(words.split())})(?![a-z]|-(?:open|closed)\b)""")
+
+
+_PURPOSE, _REPLIES, _HEAD = _purpose(f"{_WORDS} {_REPLY_WORDS}"), _purpose(_REPLY_WORDS), _purpose(_HEAD_WORDS)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
 
 #: Weights of the evidence for article text (above 0) and against it.
@@ -32,18 +43,51 @@ IN_ARTICLE, IN_FURNITURE, LINKS, LENGTH, SENTENCE, START = 4.0, -9.0, -4.0, 0.5,
 ADJACENT, SIBLING = 0.3, 0.6
 
 
-def content_score(block: Block) -> float:
-    """How much more likely a block is article text than not, as a logarithm."""
+def article_wrappers(blocks: list[Block]) -> set[int]:
+    """Numbers of the elements that hold the article, whatever their class, id and role say.
+
+    These are main, articles that are not replies or within another article,
+    and all elements around main or the longest article. Others count if they
+    hold most of the unlinked text of the article they are in, or of a page
+    without one; replies do not, however many there are.
+    """
+    size: Counter[int] = Counter()
+    around: dict[int, tuple[tuple[int, str, str], ...]] = {}
+    for block in blocks:
+        if any(name in _FURNITURE and name != "form" for _, name, _ in block.path):
+            continue
+        for depth, (number, _, _) in enumerate(block.path):
+            size[number] += len(block.text) - block.linked
+            if number not in around:
+                around[number] = block.path[:depth + 1]
+        size[0] += len(block.text) - block.linked
+    mains = [n for n, path in around.items() if path[-1][1] == "main"]
+    articles = [n for n, path in around.items() if path[-1][1] == "article" and all(name != "article" for _, name, _ in path[:-1])
+                and (2 * size[n] > size[0] or not _REPLIES.search(path[-1][2]))]
+    central = [n for n in articles if not mains or any(name == "main" for _, name, _ in around[n])]
+    anchors = {*mains, *sorted(central, key=lambda n: -size[n])[:1]}
+    found = {*articles, *(number for n in anchors for number, _, _ in around[n])}
+    for n, path in around.items():
+        within = next((number for number, _, _ in reversed(path) if number in anchors), 0)
+        if (within or not anchors) and 2 * size[n] > size[within] and not _REPLIES.search(path[-1][2]):
+            found.add(n)
+    return found
+
+
+def content_score(block: Block, wrappers: Set[int] = frozenset()) -> float:
+    """How much more likely a block is article text than not, as a logarithm; ``wrappers`` are no evidence against it."""
     score = START + LENGTH * math.log(len(block.text)) + LINKS * min(1.0, block.linked / len(block.text))
     score += SENTENCE * (block.text[-1] in ".!?…:;\"'”»)")
     inside = False
-    for _, name, attributes in block.path:
+    for number, name, attributes in block.path:
         if name in _ARTICLE:
             inside = True
-        elif name in _FURNITURE or (name == "header" and not inside):
-            score += IN_FURNITURE
-        if attributes and name not in ("html", "body") and (_PURPOSE.search(attributes) or _HIDDEN.search(attributes)):
+        elif number not in wrappers and (name in _FURNITURE or (name == "header" and not inside)):
             score += IN_FURNITURE
+        if attributes and name not in ("html", "body"):
+            purpose = number not in wrappers and (_PURPOSE.search(attributes) or (not inside and _HEAD.search(attributes)))
+            if purpose or _HIDDEN.search(attributes):
+                score += IN_FURNITURE
     return score + IN_ARTICLE * inside
 
 
@@ -117,7 +161,8 @@ def main_text(html: str) -> str:
         if around in last:
             edges.append((last[around], i, SIBLING))
         last[around] = i
-    kept = minimum_cut([content_score(b) for b in blocks], edges)
+    wrappers = article_wrappers(blocks)
+    kept = minimum_cut([content_score(b, wrappers) for b in blocks], edges)
     return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 

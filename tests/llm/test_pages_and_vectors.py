@@ -24,6 +24,18 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE).split("\n") == ["Fish & chips", "First paragraph, long enough to look like text.", "Second one goes on.", "Short."]
 
 
+def test_wrappers_named_after_other_parts_keep_the_article():
+    text = "A sentence of the article that goes on for a while. " * 20
+    body = f'<header class="entry-header"><h1>The title</h1></header><p>{text}</p>'
+    replies = '<div id="comments"><article class="comment"><p>I liked this article very much indeed.</p></article></div>' * 40
+    whole = ["The title", text.strip()]
+    for page in (f'<div class="layout has-sidebar"><article>{body}</article></div>', f'<main class="no-sidebar">{body}</main>{replies}',
+                 f'<article class="post comments-open">{body}</article>{replies}', f'<div class="sidebar widget"><article>{body}</article></div>',
+                 f'<main><div class="related-layout"><article class="promo">{body}</article></div>{replies}</main>'):
+        assert main_text(page).split("\n") == whole
+    assert main_text(f'<div class="page sidebar"><p>{text}</p></div><div class="sidebar"><p>Read more of this elsewhere.</p></div>') == text.strip()
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (2, None, None, 0), (3, "u", "", 0), (4, "u", "<p", 0), (5, "u", "<nav>x</nav>", 0)], "page_id long, url string, html string, text int")
     found = {r.page_id: r.n_chars for r in extract_articles(pages).collect()}
