@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, deque
 from collections.abc import Iterator, Set
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ def _purpose(words: str) -> re.Pattern[str]:
 
 
 _PURPOSE, _REPLIES, _HEAD = _purpose(f"{_WORDS} {_REPLY_WORDS}"), _purpose(_REPLY_WORDS), _purpose(_HEAD_WORDS)
+#: Parts of lists and tables.
+_LISTED = {"ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
 
 #: Weights of the evidence for article text (above 0) and against it.
@@ -150,19 +153,54 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
                 at[node] += 1
 
 
+def _parents(block: Block) -> list[int]:
+    """The elements in which a block has neighbours: its parent and, for an item or cell, all up to the one that the list or table stands in."""
+    at = len(block.path) - 1
+    if at > 0 and block.path[at][1] == "p" and block.path[at - 1][1] in ("li", "dd"):
+        at -= 1
+    found = [block.path[at - 1][0] if at > 0 else 0]
+    while at > 0 and block.path[at][1] in _LISTED and block.path[at - 1][1] in _LISTED:
+        at -= 1
+        found.append(block.path[at - 1][0] if at > 0 else 0)
+    return found
+
+
+def share_evidence(blocks: list[Block], scores: list[float], parents: list[list[int]]) -> None:
+    """Judge short items and cells in a row by their text together: that each is short says nothing against a list.
+
+    Items that are mostly links are judged one by one, as menus are lists too.
+    """
+    def own(length: int) -> float:
+        return START + LENGTH * math.log(length)
+
+    def run(i: int) -> int | None:
+        short = len(parents[i]) > 1 and 2 * blocks[i].linked < len(blocks[i].text) and own(len(blocks[i].text)) < 0
+        return parents[i][-2] if short else None
+
+    for outer, items in groupby(range(len(blocks)), run):
+        if outer is not None:
+            members = list(items)
+            together = own(sum(len(blocks[i].text) for i in members)) / len(members)
+            for i in members:
+                scores[i] += max(0.0, together - own(len(blocks[i].text)))
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in order, one per line."""
     blocks = text_blocks(html)
-    edges, last = [], {}
-    for i, block in enumerate(blocks):
+    parents = [_parents(b) for b in blocks]
+    edges, child, last = [], {}, {}
+    for i, around in enumerate(parents):
         if i:
             edges.append((i - 1, i, ADJACENT))
-        around = block.path[-2][0] if len(block.path) > 1 else 0
-        if around in last:
-            edges.append((last[around], i, SIBLING))
-        last[around] = i
+        near = {last[n] for n in around if n in last} | {child.get(around[0], i)}
+        edges.extend((j, i, SIBLING) for j in sorted(near - {i}))
+        last.update(dict.fromkeys(around, i))
+        child[around[0]] = i
     wrappers = article_wrappers(blocks)
-    kept = minimum_cut([content_score(b, wrappers) for b in blocks], edges)
+    scores = [content_score(b, wrappers) for b in blocks]
+    share_evidence(blocks, scores, parents)
+    kept = minimum_cut(scores, edges)
     return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
@@ -177,9 +215,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     Every block of text gets a score from its own text and the elements around
     it. Scores are capacities of a flow network, in which neighbouring blocks
-    and blocks of one element are connected; the minimum cut parts article and
-    surroundings, so a doubtful block goes with those around it. Null, empty
-    and textless pages have an empty text.
+    and blocks of one element are connected, lists and tables also with what
+    stands around them; the minimum cut parts article and surroundings, so a
+    doubtful block goes with those around it. Null, empty and textless pages have an empty text.
     """
     return pages.select("page_id", "url", "html").mapInArrow(_extract, "page_id long, url string, text string").withColumn(
         "n_chars", F.length("text").cast("long"))

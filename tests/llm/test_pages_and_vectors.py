@@ -36,6 +36,18 @@ def test_wrappers_named_after_other_parts_keep_the_article():
     assert main_text(f'<div class="page sidebar"><p>{text}</p></div><div class="sidebar"><p>Read more of this elsewhere.</p></div>') == text.strip()
 
 
+def test_short_items_and_cells_stay_with_the_paragraphs_around_them():
+    before, after = "<p>A paragraph of the recipe that is long enough to look like text.</p>", "<p>Another paragraph that tells what to do with all of these.</p>"
+    words = "flour sugar cream lemon honey salts".split()
+    menu = "<div><ul>" + "".join(f"<li><a href=/{w}>{w}</a>" for w in ("home", "shop", "about")) + "</ul></div>"
+    for n in (1, 2, 6, 60):
+        items = [words[i % 6] for i in range(n)]
+        for part in ("<ul>" + "".join(f"<li>{w}</li>" for w in items) + "</ul>", "<ol>" + "".join(f"<li><p>{w}</p></li>" for w in items) + "</ol>",
+                     "<table><tbody>" + "".join(f"<tr><td>{w}</td><td>2</td></tr>" for w in items) + "</tbody></table>"):
+            found = main_text(f"{menu}<div>{before}{part}{after}</div>").split("\n")
+            assert [w for w in found if w in words] == items and len(found) == 2 + n * (2 if "<td>" in part else 1)
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (2, None, None, 0), (3, "u", "", 0), (4, "u", "<p", 0), (5, "u", "<nav>x</nav>", 0)], "page_id long, url string, html string, text int")
     found = {r.page_id: r.n_chars for r in extract_articles(pages).collect()}
