@@ -10,6 +10,9 @@ _TAG = re.compile(r"""<!--(?:.*?-->|.*)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)(?:(
 _SPACE = re.compile(r"\s+")
 #: Elements whose content is not text of the page.
 _SILENT = {"script", "style", "title", "template", "textarea", "noscript", "iframe", "svg", "select", "object", "canvas", "math"}
+#: Elements that a tag ending in a slash closes at once, unless the slash belongs to an unquoted value.
+_FOREIGN = {"svg", "math"}
+_SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"']*/$""")
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
            "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -60,7 +63,9 @@ def text_blocks(html: str) -> list[Block]:
         if not name:
             continue
         if name in _SILENT:
-            if not tag[1]:
+            attributes = tag[3] or tag[4] or ""
+            closed = name in _FOREIGN and attributes.endswith("/") and not _SLASH_IN_VALUE.search(attributes)
+            if not tag[1] and not closed:
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
             continue

@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 
 from tessera.llm.extraction import extract_articles, main_text, minimum_cut
+from tessera.llm.html import text_blocks
 from tessera.llm.neighbours import nearest_neighbours
 from tessera.llm.warc import derive_records, digest, write_warc
 
@@ -48,6 +49,14 @@ def test_short_items_and_cells_stay_with_the_paragraphs_around_them():
             assert [w for w in found if w in words] == items and len(found) == 2 + n * (2 if "<td>" in part else 1)
 
 
+def test_self_closed_drawings_hide_nothing():
+    def shown(html):
+        return [b.text for b in text_blocks(html)]
+
+    assert shown('<p>One<svg class="icon"/> two<math/> three<p>Four<svg><text>no</text></svg> five') == ["One two three", "Four five"]
+    assert shown("<p>One<svg width=5/>no</svg> two") == ["One two"]
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (2, None, None, 0), (3, "u", "", 0), (4, "u", "<p", 0), (5, "u", "<nav>x</nav>", 0)], "page_id long, url string, html string, text int")
     found = {r.page_id: r.n_chars for r in extract_articles(pages).collect()}
