@@ -14,7 +14,7 @@ from tessera.llm.tables import stored, text_slices
 from tessera.llm.words import mix
 from tessera.sources.files import read_table
 
-#: Labelled documents that the text model is fitted on, at most.
+#: Labelled documents of each language that the text model is fitted on, at most.
 TRAINING_DOCUMENTS = 4000
 #: How many documents of the wider group a host's or suffix' own documents are weighed against.
 SMOOTHING = 20.0
@@ -61,23 +61,41 @@ def _count(languages: list[str]):
     return run
 
 
-def fit_text_model(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
-    """Languages and, for each, log likelihood ratios of letter trigrams against text of no language.
+def _sample(known: DataFrame, languages: DataFrame, documents: int) -> DataFrame:
+    """The first ``documents`` of each language by a hash of doc_id: doc_id and lang.
 
-    ``labelled`` has doc_id, text and lang. At most ``documents`` rows are
-    used, chosen by a hash of doc_id; the model has a fixed size.
+    Hashes are spread evenly, so a bound that follows from the language's size
+    leaves about twice as many to sort, however large the language is.
     """
-    known = labelled.where("lang is not null and text is not null")
-    chosen = stored(known.select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents), "labelled")
-    languages = sorted(row[0] for row in chosen.select("lang").distinct().collect())
+    part = F.least(F.lit(1.0), (2.0 * documents + 100) / F.col("ids"))
+    bounds = languages.select("lang", F.greatest(F.col("first").cast("double"), part * 2.0 ** 64 - 2.0 ** 63).alias("bound"))
+    near = (known.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).join(F.broadcast(bounds), "lang")
+            .where(F.col("hash").cast("double") <= F.col("bound")).select("doc_id", "lang", "hash").distinct())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
+    return near.withColumn("place", place).where(F.col("place") <= documents).select("doc_id", "lang")
+
+
+def fit_text_model(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Languages and, for each, log likelihood ratios of letter trigrams against text of no language, and its share of the labelled rows.
+
+    ``labelled`` has doc_id, text and lang. Every language that a row with
+    letters declares is in the model, however rare. Of each, at most
+    ``documents`` are used, chosen by a hash of doc_id.
+    """
+    known = labelled.where("doc_id is not null and lang is not null").where(F.col("text").rlike("[A-Za-z\\x{80}-\\x{10ffff}]"))
+    found = stored(known.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("doc_id").alias("ids"), F.min(F.xxhash64("doc_id")).alias("first")), "languages")
+    sizes = dict(sorted((r["lang"], r["n"]) for r in found.collect()))
+    languages = list(sizes)
     if not languages:
-        return [], np.zeros((0, 1 << _BITS), np.float32)
-    counted = (known.join(chosen.select("doc_id"), "doc_id", "left_semi").select("text", "lang").mapInArrow(_count(languages), "language long, gram long, n long")
+        return [], np.zeros((0, 1 << _BITS), np.float32), np.zeros(0)
+    chosen = stored(_sample(known, found, documents), "labelled")
+    counted = (known.join(chosen, ["doc_id", "lang"], "left_semi").select("text", "lang").mapInArrow(_count(languages), "language long, gram long, n long")
                .groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros((len(languages), 1 << _BITS))
     counts[counted["language"].to_numpy(), counted["gram"].to_numpy()] = counted["n"].to_numpy()
     share = (counts + 0.05) / (counts + 0.05).sum(1, keepdims=True)
-    return languages, np.log(share * (1 << _BITS)).astype(np.float32)
+    rows = np.array(list(sizes.values()), float)
+    return languages, np.log(share * (1 << _BITS)).astype(np.float32), rows / rows.sum()
 
 
 def _likelihoods(model: Broadcast):
@@ -119,18 +137,21 @@ def identify_language(documents: DataFrame, declared: str = "lang", address: str
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text", F.col(declared).cast("string").alias("declared"), F.lower(F.col(address)).alias("host"))
     texts = texts.withColumn("suffix", F.when(F.col("host").contains("."), F.substring_index("host", ".", -1)))
-    languages, model = fit_text_model(training if training is not None else texts.withColumnRenamed("declared", "lang"))
+    languages, model, common = fit_text_model(training if training is not None else texts.withColumnRenamed("declared", "lang"))
     scored = texts.mapInArrow(_likelihoods(spark.sparkContext.broadcast(model)),
                               "doc_id long, declared string, host string, suffix string, seen long, evidence array<double>")
     if not languages:
         return scored.select("doc_id", F.lit(UNKNOWN).alias("lang"), F.lit(1.0).alias("probability"), F.lit(UNKNOWN).alias("text_lang"), F.lit(False).alias("known"))
     names = F.array(*map(F.lit, languages))
 
+    # A language of few documents says little for or against any text, so it takes more evidence to find it.
+    weighed = F.zip_with("evidence", F.array(*(F.lit(float(x)) for x in np.log(common))), lambda e, p: e + p)
+
     def best(scores: str) -> Column:
         return F.get(names, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
 
-    readable = (F.col("seen") > 0) & (F.array_max("evidence") > float(np.log(NO_LANGUAGE / (1 - NO_LANGUAGE))))
-    scored = stored(scored.withColumn("text_lang", F.when(readable, best("evidence"))), "evidence")
+    readable = (F.col("seen") > 0) & (F.array_max("weighed") > float(np.log(NO_LANGUAGE / (1 - NO_LANGUAGE))))
+    scored = stored(scored.withColumn("weighed", weighed).withColumn("text_lang", F.when(readable, best("weighed"))).drop("weighed"), "evidence")
 
     def counted(*keys: str) -> DataFrame:
         return scored.where("text_lang is not null").groupBy(*keys).agg(
