@@ -16,7 +16,7 @@ from tessera.llm.tables import stored, text_slices
 from tessera.llm.words import find_words, hash_words
 from tessera.sources.files import read_table
 
-#: Documents that the field is fitted on, at most.
+#: Documents with secrets that the field is fitted on, at most, and as many without.
 TRAINING_DOCUMENTS = 6000
 #: What a masked secret becomes.
 MASK = "[secret]"
@@ -214,11 +214,20 @@ def find_spans(texts: pa.Array, field: tuple[np.ndarray, np.ndarray] | None) ->
     return found
 
 
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether the patterns find a secret in each text that is long enough for a window."""
+    for part in text_slices(batches, "text", 1_000_000):
+        marked = np.array([bool(pattern_spans(t)) for t in part["text"].to_pylist()], bool)
+        if marked.any():
+            marked[marked] = find_words(part["text"].filter(pa.array(marked)), _TOKEN)[3] > 2 * _AROUND
+        yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(marked)], names=["doc_id", "marked"])
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labelled windows of tokens: around each pattern's secret, each other long token with digits, and one place per text."""
     for part in text_slices(batches, "text", 1_000_000):
         features, begin, end, counts = token_features(part["text"])
-        rows, labels = [], []
+        rows, labels, marked = [], [], []
         first = 0
         starts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(part["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))])
         for i, text in enumerate(part["text"].to_pylist()):
@@ -238,18 +247,28 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 a = min(max(at - _AROUND, 0), n - 2 * _AROUND - 1)
                 rows.append(features[own][a:a + 2 * _AROUND + 1].tobytes())
                 labels.append(states[a:a + 2 * _AROUND + 1].tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(labels, pa.binary())], names=["features", "states"])
+                marked.append(any(labels[-1]))
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(labels, pa.binary()), pa.array(marked, pa.bool_())],
+                                         names=["features", "states", "marked"])
 
 
 def fit_from_patterns(documents: DataFrame, limit: int = TRAINING_DOCUMENTS, windows: int = 5_000) -> tuple[np.ndarray, np.ndarray] | None:
-    """Fit the field on what the patterns find in a bounded sample; None if that is nothing.
+    """Fit the field on what the patterns find; None if that is nothing.
 
-    At most ``limit`` documents, chosen by a hash of doc_id, give at most
-    ``windows`` windows of 17 tokens each.
+    At most ``limit`` of all documents with a secret and as many of the others,
+    chosen by a hash of doc_id, give at most ``windows`` windows of 17 tokens
+    with a secret and as many without. So rare secrets are learned from, too.
     """
-    chosen = stored(documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit), "sample")
-    table = (documents.where("text is not null").join(chosen, "doc_id", "left_semi").select("text").mapInArrow(_windows, "features binary, states binary")
-             .orderBy(F.xxhash64("features"), "features", "states").limit(windows).toArrow())
+    texts = documents.where("text is not null").select("doc_id", "text")
+    marks = stored(texts.mapInArrow(_marks, "doc_id long, marked boolean"), "marks")
+
+    def first(table: DataFrame, number: int, key: str, *order: str) -> DataFrame:
+        with_secret, without = (table.where(which).orderBy(F.xxhash64(key), key, *order).limit(number) for which in ("marked", "not marked"))
+        return with_secret.union(without)
+
+    chosen = stored(first(marks, limit, "doc_id").select("doc_id"), "sample")
+    found = stored(texts.join(chosen, "doc_id", "left_semi").select("text").mapInArrow(_windows, "features binary, states binary, marked boolean"), "windows")
+    table = first(found, windows, "features", "states").toArrow()
     if not table.num_rows:
         return None
     length = 2 * _AROUND + 1
@@ -275,8 +294,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     of a secret, from their shape, their neighbours and the kind of document;
     it is fitted on the patterns' finds and adds secrets like them in other
     places (`field`). What overlaps a pattern's find is not added. Null and
-    empty texts have no spans. Without any pattern's find in the sample there
-    is nothing to learn from, and only patterns are used.
+    empty texts have no spans. If the patterns find nothing in any document,
+    there is nothing to learn from, and only patterns are used.
     """
     field = documents.sparkSession.sparkContext.broadcast(fit_from_patterns(documents))
     return documents.select("doc_id", "text").mapInArrow(_scan(field), "doc_id long, spans array<struct<kind:string,start:int,end:int>>")
