@@ -22,24 +22,51 @@ from tessera.llm.tables import stored
 from tessera.sources.files import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """The documents that are not in ``dropped``, which is written first so that its size is known to the join."""
-    return docs.join(stored(dropped.select("doc_id"), name), "doc_id", "left_anti").select(docs.columns)
+def _repeated(docs: DataFrame) -> DataFrame:
+    """Each doc_id that several rows have, and null."""
+    return docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id")
+
+
+def _without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """The documents that are not in ``dropped(docs)``, which is written first so that its size is known to the join.
+
+    Different texts with one doc_id are decided one by one: while they are, all
+    rows have numbers in the order of doc_id in its place.
+    """
+    if _repeated(docs).isEmpty():
+        return docs.join(stored(dropped(docs).select("doc_id"), name), "doc_id", "left_anti").select(docs.columns)
+    hashed = docs.withColumn("_text", F.xxhash64("text"))
+    rows = stored(hashed.select("doc_id", "_text").distinct().orderBy("doc_id", "_text").withColumn("_row", F.monotonically_increasing_id()), "rows")
+    same = hashed["doc_id"].eqNullSafe(rows["doc_id"]) & (hashed["_text"] == rows["_text"])
+    numbered = stored(hashed.join(rows, same).select(*(hashed[c] for c in docs.columns), "_row"), "numbered")
+    out = stored(dropped(numbered.withColumn("doc_id", F.col("_row")).drop("_row")).select(F.col("doc_id").alias("_row")), name)
+    return numbered.join(out, "_row", "left_anti").select(docs.columns)
+
+
+def _once(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text; of rows that differ elsewhere, the first in order."""
+    repeated = stored(_repeated(docs), "repeated")
+    if repeated.isEmpty():
+        return docs
+    same = docs["doc_id"].eqNullSafe(repeated["doc_id"])
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    single = docs.join(repeated, same, "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(*others)).alias("_first"))
+    return stored(docs.join(repeated, same, "left_anti").unionByName(single.select("doc_id", "text", "_first.*")), "once")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in no known language, among them null, empty and letterless ones."""
-    return _without(docs, identify_language(docs).where("not known"), "no-language")
+    return _without(docs, lambda rows: identify_language(rows).where("not known"), "no-language")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies (80% of five-word shingles in common) keep the one with the smallest doc_id."""
-    return _without(docs, similar_groups(docs, percent=80, words=5).where("component_id <> doc_id"), "copies")
+    """Of each group of near copies (80% of five-word shingles in common) keep the one with the smallest doc_id, and of repeated rows one."""
+    return _without(_once(docs), lambda rows: similar_groups(rows, percent=80, words=5).where("component_id <> doc_id"), "copies")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten or more words in a row of a benchmark item."""
-    return _without(docs, contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"), "contaminated")
+    return _without(docs, lambda rows: contamination(rows, read_table(spark, sf_dir, "benchmark")).where("contaminated"), "contaminated")
 
 
 def mask_all_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
