@@ -35,29 +35,31 @@ def with_slips(doc_id: Column, run: Column, slips: int = SLIPS) -> Column:
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of words that differ by one inserted, deleted or replaced letter: word, n, near, near_n.
 
-    ``words`` has distinct words of at least two letters and their counts n.
-    One word of a pair gives two disjoint chunks, each half its length, of
-    which one edit leaves at least one whole. The other gives positional grams
-    of that size: a chunk before the edit stands where it stood, one after it
-    is shifted by the difference in length, at most one. Words that share a gram
-    there are compared in full, as part of the join.
+    ``words`` has distinct words and their counts n. A single edit falls into
+    one quarter of a word and leaves two disjoint chunks whole, those before and
+    after it. So one word of a pair gives these two chunks for each quarter. The
+    other gives its positional grams of the same sizes: the first stands where it
+    stood, the second is shifted by the difference in length, at most one. Words
+    that share both are compared in full, as part of the join.
     """
-    size = F.floor(F.col("length") / 2).cast("int")
-    sized = words.select("word", "n", F.length("word").alias("length"))
-    chunks = sized.select("word", "n", "length", F.posexplode(F.array(
-        F.substring("word", F.lit(1), size), F.substring("word", size + 1, size))).alias("part", "gram"))
-    other = sized.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.length("word").alias("near_length"),
-                         F.explode(F.array(*(F.col("length") + d for d in (-1, 0, 1)))).alias("length"))
-    grams = other.select("near", "near_n", "length", F.posexplode(F.array(
-        F.substring("near", F.lit(1), size),
-        F.substring("near", size + 1 + F.col("near_length") - F.col("length"), size))).alias("part", "gram"))
-    close = F.levenshtein("word", "near", 1) == 1
-    left, right = chunks.alias("a"), grams.alias("b")
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("length", "part", "gram")]
-    half = F.floor(F.col("a.length") / 2).cast("int")
-    other_half = F.substring("word", F.lit(1), half) != F.substring("near", F.lit(1), half)
-    once = (F.col("a.part") == 0) | other_half  # A pair that shares both chunks is found by the first.
-    return left.join(right, [*same, once & close]).select("word", "n", "near", "near_n")
+    def chunks(word: str, shift: Column) -> Column:
+        length = F.length(word)
+        return F.array(*(F.concat(F.substring(word, F.lit(1), cut(k)), F.lit(" "), F.substring(word, cut(k + 1) + shift + 1, length))
+                         for k in range(4)))
+
+    def cut(quarter: int) -> Column:
+        return F.floor(F.col("length") * quarter / 4).cast("int")
+
+    own = words.select("word", "n", F.length("word").alias("length")).select(
+        "word", "n", "length", F.posexplode(chunks("word", F.lit(0))).alias("quarter", "chunks")).alias("own")
+    other = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(F.array(
+        *(F.length("word") + d for d in (-1, 0, 1)))).alias("length")).select(
+        "near", "near_n", "length", F.posexplode(chunks("near", F.length("near") - F.col("length"))).alias("quarter", "chunks")).alias("other")
+    same = [F.col(f"own.{c}") == F.col(f"other.{c}") for c in ("length", "quarter", "chunks")]
+    # A pair may share chunks around several quarters; the one with the first difference counts.
+    end = F.floor(F.col("own.length") * (F.col("own.quarter") + 1) / 4).cast("int")
+    here = (F.col("own.quarter") == 3) | (F.substring("word", F.lit(1), end) != F.substring("near", F.lit(1), end))
+    return own.join(other, [*same, here & (F.levenshtein("word", "near", 1) == 1)]).select("word", "n", "near", "near_n")
 
 
 def follow(links: DataFrame) -> DataFrame:
