@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import stored, text_slices
+from tessera.llm.tables import freed_shuffles, stored, stored_meanwhile, text_slices
 from tessera.llm.words import mix
 from tessera.sources.files import read_table
 
@@ -19,9 +19,8 @@ LENGTH = 200
 #: Bytes of text handled at once; a longer text is handled in overlapping pieces.
 _PIECE = 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_KEY = ["doc", "mark"]
-_ORDER = ["bucket", "refined", *_KEY, "start"]
-_POSITIONS = "bucket long, refined long, doc long, mark long, start int, stop int"
+_ORDER = ["bucket", "refined", "mark", "start"]
+_POSITIONS = "bucket long, refined long, mark long, start int, size int"
 _SORTED = _POSITIONS + ", repeated boolean, open boolean"
 
 
@@ -104,10 +103,9 @@ def _first_buckets(length: int):
             text = text[first]
             start = start - ends[text] + before
             yield pa.RecordBatch.from_arrays([
-                pa.array(bucket[first].view(np.int64)), pa.array(refined.view(np.int64)),
-                part["doc"].take(pa.array(text)), part["mark"].take(pa.array(text)),
-                pa.array(start.astype(np.int32)), pa.array((start + size).astype(np.int32)),
-            ], names=[*_ORDER, "stop"])
+                pa.array(bucket[first].view(np.int64)), pa.array(refined.view(np.int64)), part["mark"].take(pa.array(text)),
+                pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)),
+            ], names=[*_ORDER, "size"])
     return run
 
 
@@ -118,16 +116,15 @@ def _single_places(length: int):
             whole = bucket_ids(data, length)
             runs = part["runs"]
             text = np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy()))
-            bucket, start, stop = (x.to_numpy() for x in runs.flatten().flatten())
-            begin = np.clip(start.astype(np.int64) - before, 0, None)
-            end = np.minimum(stop - before, np.diff(ends)[text] - length + 1)
+            bucket, start, size = (x.to_numpy().astype(np.int64) for x in runs.flatten().flatten())
+            begin = np.maximum(start - before, 0)
+            end = np.minimum(start + size - before, np.diff(ends)[text] - length + 1)
             size = np.maximum(end - begin, 0)
             at, text = _ranges(begin, size), np.repeat(text, size)
             yield pa.RecordBatch.from_arrays([
-                pa.array(whole[ends[text] + at].view(np.int64)), pa.array(np.repeat(bucket, size)),
-                part["doc"].take(pa.array(text)), part["mark"].take(pa.array(text)),
-                pa.array((at + before).astype(np.int32)), pa.array((at + before + 1).astype(np.int32)),
-            ], names=[*_ORDER, "stop"])
+                pa.array(whole[ends[text] + at].view(np.int64)), pa.array(np.repeat(bucket, size)), part["mark"].take(pa.array(text)),
+                pa.array((at + before).astype(np.int32)), pa.array(np.ones(len(at), np.int32)),
+            ], names=[*_ORDER, "size"])
     return run
 
 
@@ -170,7 +167,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sort_buckets(positions: DataFrame) -> DataFrame:
     """Bring equal buckets together; a bucket of any size is spread over as many slices as it needs."""
-    return stored(stored(positions, "buckets").repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).mapInArrow(_compare, _SORTED), "sorted")
+    compared = positions.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).mapInArrow(_compare, _SORTED)
+    with freed_shuffles(positions):
+        return stored(compared.withColumns({c: F.when(F.col("open"), F.col(c)) for c in ("bucket", "refined")}), "sorted")
 
 
 def _cut(length: int):
@@ -182,9 +181,9 @@ def _cut(length: int):
                 data = memoryview(text.as_buffer() or b"") if text.is_valid else memoryview(b"")
                 spans = np.zeros((0, 2), np.int64)
                 if places.is_valid:
-                    start, stop = (x.to_numpy().astype(np.int64) for x in places.values.flatten())
+                    start, size = (x.to_numpy().astype(np.int64) for x in places.values.flatten())
                     order = np.argsort(start, kind="stable")
-                    start, reach = start[order], np.maximum.accumulate(stop[order] + length - 1)
+                    start, reach = start[order], np.maximum.accumulate((start + size)[order] + length - 1)
                     gap = np.flatnonzero(start[1:] > reach[:-1])
                     spans = np.stack([start[np.append(0, gap + 1)], reach[np.append(gap, len(start) - 1)]], 1)
                 edges = [0, *spans.ravel().tolist(), len(data)]
@@ -212,21 +211,21 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     their bucket are left out, whole runs with equal surroundings are settled at
     once, and only places at the edges of repeats are refined one by one. Every
     sort is cut into ranges of rows, so a passage in most documents is still
-    spread over all tasks. Strings are told apart by 128 bits of hashes.
+    spread over all tasks. Strings are told apart by 128 bits of hashes, texts by 64.
 
     A null or empty text has no bytes. Each repeated row counts as a document,
     so its text, if long enough, is removed everywhere. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumns(
-        {"doc": F.coalesce("doc_id", F.lit(0).cast("long")), "mark": F.xxhash64("doc_id", "text")})
-    runs = _sort_buckets(texts.select(*_KEY, "text").mapInArrow(_first_buckets(length), _POSITIONS))
-    unsettled = runs.where("open").groupBy(*_KEY).agg(F.collect_list(F.struct("bucket", "start", "stop")).alias("runs"))
-    single = _sort_buckets(texts.select(*_KEY, "text").join(unsettled, _KEY).mapInArrow(_single_places(length), _POSITIONS))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("mark", F.xxhash64("doc_id", "text"))
+    with stored_meanwhile(texts.select("mark", "text").mapInArrow(_first_buckets(length), _POSITIONS), "buckets") as buckets:
+        runs = _sort_buckets(buckets)
+    unsettled = runs.where("open").groupBy("mark").agg(F.collect_list(F.struct("bucket", "start", "size")).alias("runs"))
+    single = _sort_buckets(texts.select("mark", "text").join(unsettled, "mark").mapInArrow(_single_places(length), _POSITIONS))
     # A bucket cut by the end of a slice has an open row on both sides.
     edges = single.where("open").drop("repeated", "open").coalesce(1).sortWithinPartitions(*_ORDER).mapInArrow(_compare, _SORTED)
-    places = runs.unionByName(single).unionByName(edges).where("repeated").groupBy(*_KEY).agg(
-        F.collect_list(F.struct("start", "stop")).alias("places"))
-    return texts.join(places, _KEY, "left").select("doc_id", "text", "places").mapInArrow(
+    places = runs.unionByName(single).unionByName(edges).where("repeated").groupBy("mark").agg(
+        F.collect_list(F.struct("start", "size")).alias("places"))
+    return texts.join(places, "mark", "left").select("doc_id", "text", "places").mapInArrow(
         _cut(length), "doc_id long, n_kept long, kept binary, removed array<struct<start: long, end: long>>")
 
 
