@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import MEDALS, medal_label
@@ -69,6 +69,62 @@ def results_without_bio(results: DataFrame, bio: DataFrame) -> DataFrame:
             .select(*RESULT_COLUMNS))
 
 
+def games_year(edition: Column) -> Column:
+    """The four-digit number that an edition begins with, else NULL."""
+    return F.regexp_extract(edition, r"^([0-9]{4})(?![0-9])", 1).try_cast("int")
+
+
+def athlete_careers(results: DataFrame, bio: DataFrame) -> DataFrame:
+    """First and last year, number of Games, longest break and age at debut of each athlete.
+
+    Each athlete's distinct years are kept as one sorted set, in which the longest
+    break is the greatest step. The birth year is the last run of exactly four
+    digits in ``born``, of several profiles the smallest; without any the age is
+    NULL. Repeated rows change nothing.
+    """
+    careers = (results.select("athlete_id", "edition", games_year(F.col("edition")).alias("year"))
+               .where("athlete_id IS NOT NULL AND year IS NOT NULL").groupBy("athlete_id")
+               .agg(F.array_sort(F.collect_set("year")).alias("years"), F.count_distinct("edition").alias("games")))
+    born = F.try_element_at(F.regexp_extract_all("born", F.lit("(?<![0-9])[0-9]{4}(?![0-9])"), F.lit(0)), F.lit(-1)).cast("int")
+    births = bio.groupBy("athlete_id").agg(F.min(born).alias("birth"))
+    steps = F.zip_with(F.expr("slice(years, 2, size(years))"), F.expr("slice(years, 1, size(years) - 1)"), lambda a, b: a - b)
+    first = F.element_at("years", 1)
+    return careers.join(births, "athlete_id", "left").select(
+        "athlete_id", first.alias("first_year"), F.element_at("years", -1).alias("last_year"), "games",
+        F.coalesce(F.array_max(steps), F.lit(0)).alias("longest_break"), (first - F.col("birth")).alias("debut_age"))
+
+
+def _earlier(rows: DataFrame, keys: list[str], totals: dict[str, Column]) -> DataFrame:
+    """Per group and year, what all smaller years of the group came to.
+
+    Rows are counted per year first, so a window holds one row per year of a
+    group, however many results it has.
+    """
+    by_year = rows.dropna(subset=[*keys, "year"]).groupBy(*keys, "year").agg(*(t.alias(name) for name, t in totals.items()))
+    before = Window.partitionBy(*keys).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    return by_year.select(*keys, "year", *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in totals))
+
+
+def result_features(results: DataFrame, bio: DataFrame, path: str) -> DataFrame:
+    """Write a training table: every distinct result with what was known before its Games.
+
+    Adds the athlete's earlier results and medals, and the earlier medals of the
+    team's country in the sport. Only smaller years count, never the same Games, so
+    no row looks ahead. Counts are NULL where the row has no year or no value to
+    match by. Height and weight are means over the athlete's clean profiles.
+    """
+    rows = results.select(*RESULT_COLUMNS).distinct().withColumn("year", games_year(F.col("edition")))
+    medals = F.count_if(F.col("medal").isin(*MEDALS))
+    of_athlete = _earlier(rows, ["athlete_id"], {"athlete_starts": F.count(F.lit(1)), "athlete_medals": medals})
+    of_country = _earlier(rows, ["country_noc", "sport"], {"country_medals": medals})
+    body = clean_athlete_bio(bio).groupBy("athlete_id").agg(F.avg("height").alias("height"), F.avg("weight").alias("weight"))
+    features = (rows.join(of_athlete, ["athlete_id", "year"], "left").join(of_country, ["country_noc", "sport", "year"], "left")
+                .join(body, "athlete_id", "left")
+                .select(*RESULT_COLUMNS, "athlete_starts", "athlete_medals", "country_medals", "height", "weight"))
+    parquet_overwrite(features, path)
+    return results.sparkSession.read.parquet(path)
+
+
 def approx_athletes_per_sport(results: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct athletes per sport (0 when no row names an athlete)."""
     return results.groupBy("sport").agg(F.approx_count_distinct("athlete_id", rsd).alias("athletes"))
@@ -125,6 +181,14 @@ def run_medal_share_by_edition(spark: SparkSession, tables_dir: str) -> DataFram
     return medal_share_by_edition(_results(spark, tables_dir))
 
 
+def run_athlete_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return athlete_careers(_results(spark, tables_dir), _bio(spark, tables_dir))
+
+
+def run_result_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return result_features(_results(spark, tables_dir), _bio(spark, tables_dir), new_work_dir(spark, "result_features"))
+
+
 def run_duplicate_athlete_bios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_athlete_bios(_bio(spark, tables_dir))
 
@@ -211,6 +275,36 @@ SELECT edition, count(*) AS result_rows, count(*) FILTER (WHERE medal IN ('Gold'
 FROM athlete_event_results GROUP BY edition
 """
 
+_YEAR = "TRY_CAST(regexp_extract({}, '^([0-9]{{4}})([^0-9]|$)', 1) AS INTEGER)"
+
+ATHLETE_CAREERS_SQL = """
+WITH r AS (SELECT DISTINCT athlete_id, edition, """ + _YEAR.format("edition") + """ AS year FROM athlete_event_results),
+y AS (SELECT DISTINCT athlete_id, year FROM r WHERE athlete_id IS NOT NULL AND year IS NOT NULL),
+g AS (SELECT *, year - lag(year) OVER (PARTITION BY athlete_id ORDER BY year) AS step FROM y),
+b AS (SELECT athlete_id, min(CAST(regexp_extract_all('_' || regexp_replace(born, '[^0-9]', '__', 'g') || '_', '_([0-9]{4})_', 1)[-1] AS INTEGER))
+             AS birth FROM athlete_bio GROUP BY 1),
+n AS (SELECT athlete_id, count(DISTINCT edition) AS games FROM r WHERE year IS NOT NULL GROUP BY 1)
+SELECT g.athlete_id, min(year) AS first_year, max(year) AS last_year, any_value(games) AS games,
+       coalesce(max(step), 0) AS longest_break, min(year) - any_value(birth) AS debut_age
+FROM g JOIN n USING (athlete_id) LEFT JOIN b USING (athlete_id) GROUP BY g.athlete_id
+"""
+
+RESULT_FEATURES_SQL = "WITH " + CLEAN_BIO_CTE + """,
+e AS (SELECT *, """ + _YEAR.format("edition") + """ AS year, coalesce(medal IN ('Gold', 'Silver', 'Bronze'), false) AS won
+      FROM (SELECT DISTINCT * FROM athlete_event_results)),
+a AS (SELECT x.athlete_id, x.year, count(h.year) AS starts, count(h.year) FILTER (WHERE h.won) AS medals
+      FROM (SELECT DISTINCT athlete_id, year FROM e WHERE athlete_id IS NOT NULL AND year IS NOT NULL) x
+      LEFT JOIN e h ON h.athlete_id = x.athlete_id AND h.year < x.year GROUP BY 1, 2),
+c AS (SELECT x.country_noc, x.sport, x.year, count(h.year) AS medals
+      FROM (SELECT DISTINCT country_noc, sport, year FROM e WHERE country_noc IS NOT NULL AND sport IS NOT NULL AND year IS NOT NULL) x
+      LEFT JOIN e h ON h.country_noc = x.country_noc AND h.sport = x.sport AND h.year < x.year AND h.won GROUP BY 1, 2, 3),
+b AS (SELECT athlete_id, avg(height) AS height, avg(weight) AS weight FROM clean_bio GROUP BY 1)
+SELECT e.* EXCLUDE (year, won), a.starts AS athlete_starts, a.medals AS athlete_medals, c.medals AS country_medals, b.height, b.weight
+FROM e LEFT JOIN a ON a.athlete_id = e.athlete_id AND a.year = e.year
+       LEFT JOIN c ON c.country_noc = e.country_noc AND c.sport = e.sport AND c.year = e.year
+       LEFT JOIN b ON b.athlete_id = e.athlete_id
+"""
+
 RESULTS_WITHOUT_BIO_SQL = """
 SELECT * FROM athlete_event_results e WHERE athlete_id IS NOT NULL
 AND NOT EXISTS (SELECT 1 FROM athlete_bio b WHERE b.athlete_id = e.athlete_id)

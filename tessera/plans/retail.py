@@ -13,9 +13,11 @@ that takes a large share of all lines is combined map-side.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from tessera.operators.aggregates import profile, top_k
 from tessera.operators.cleaning import require_not_null
@@ -208,6 +210,32 @@ def retail_profile(users: DataFrame, purchases: DataFrame, products: DataFrame)
             .unionByName(profile(products, "products", "price")))
 
 
+def clean_shop_summary(users: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Summary statistics of every numeric and text column of the cleaned shop tables.
+
+    One row per column, dates left out: count, mean, sample standard deviation,
+    min and max of numbers, and the first and last text in code-point order. All
+    columns of a table are summed up in one pass, which gives a row for each of
+    them even where no row is clean.
+    """
+    parts = []
+    for table, df in (("users", users), ("purchases", purchases), ("products", products)):
+        columns = []
+        for field in df.schema.fields:
+            text = isinstance(field.dataType, StringType)
+            if not text and not isinstance(field.dataType, NumericType):
+                continue
+            c = F.col("`" + field.name + "`")
+            number, words = (F.lit(None).cast("double"), c) if text else (c.cast("double"), F.lit(None).cast("string"))
+            columns.append(F.struct(
+                F.lit(field.name).alias("column_name"), F.count(F.lit(1)).alias("count"), F.avg(number).alias("mean"),
+                F.stddev_samp(number).alias("stddev"), F.min(number).alias("min"), F.max(number).alias("max"),
+                F.min(words).alias("min_text"), F.max(words).alias("max_text")))
+        parts.append(require_not_null(df).agg(F.array(*columns).alias("columns"))
+                     .select(F.lit(table).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- jobs
 
 SHOP_TABLES = ("users", "purchases", "products")
@@ -276,6 +304,10 @@ def run_retail_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_profile(*_shop(spark, tables_dir))
 
 
+def run_clean_shop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean_shop_summary(*_shop(spark, tables_dir))
+
+
 def shop_report(spark: SparkSession, landing_dir: str, ages=COHORT_AGES, k: int = 3,
                 report: Callable[[str], None] = print) -> DataFrame:
     """The whole shop job over landed CSV files ``users.csv``, ``purchases.csv``, ``products.csv``.
@@ -416,6 +448,23 @@ SELECT 'products', 'price', count(price), avg(price), stddev_samp(price), min(pr
 FROM products
 """
 
+_NUMBERS = """
+SELECT '{0}' AS table_name, '{1}' AS column_name, count(*) AS count, avg({1}) AS mean, stddev_samp({1}) AS stddev,
+       CAST(min({1}) AS DOUBLE) AS min, CAST(max({1}) AS DOUBLE) AS max, CAST(NULL AS VARCHAR) AS min_text,
+       CAST(NULL AS VARCHAR) AS max_text FROM {2}
+"""
+_TEXTS = "SELECT '{0}', '{1}', count(*), NULL, NULL, NULL, NULL, min({1}), max({1}) FROM {2}"
+
+CLEAN_SHOP_SUMMARY_SQL = "WITH " + _CLEAN_CTES + """,
+r AS (SELECT * FROM products WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL
+      AND price IS NOT NULL)
+""" + " UNION ALL ".join(
+    [_NUMBERS.format(t, c, v) for t, c, v in (
+        ("users", "user_id", "u"), ("users", "age", "u"), ("purchases", "purchase_id", "p"), ("purchases", "user_id", "p"),
+        ("purchases", "product_id", "p"), ("purchases", "quantity", "p"), ("products", "product_id", "r"), ("products", "price", "r"))]
+    + [_TEXTS.format(t, c, v) for t, c, v in (
+        ("users", "name", "u"), ("users", "email", "u"), ("products", "product_name", "r"), ("products", "category", "r"))])
+
 # Exact counterparts of the two estimates, for checking their error.
 EXACT_BUYERS_PER_CATEGORY_SQL = "WITH " + _CLEAN_CTES + """
 SELECT category, count(DISTINCT user_id) AS buyers FROM lines GROUP BY category

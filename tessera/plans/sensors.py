@@ -250,6 +250,33 @@ def hourly_sensor_stats(messages: DataFrame) -> DataFrame:
                  F.min(h).alias("h_min"), F.avg(h).alias("h_avg"), F.max(h).alias("h_max")))
 
 
+def sensor_bias(messages: DataFrame) -> DataFrame:
+    """Each sensor's mean readings beside what all sensors measured in the same hours.
+
+    For temperature (t) and humidity (h): the sensor's number of readings, their
+    mean, and the mean over the same readings of the hourly mean of all sensors.
+    Missing and NaN measures are left out. Readings are summed once per sensor and
+    hour; hourly means and both results come from these sums, so readings are
+    neither joined nor read again.
+    """
+    readings = sensor_readings(messages).where("sensor_id IS NOT NULL AND event_time IS NOT NULL")
+    measures = {"t": "temperature", "h": "humidity"}
+    sums = []
+    for short, name in measures.items():
+        value = nan_to_null(F.col(name))
+        sums += [F.count(value).alias(f"{short}_n"), F.sum(value).alias(f"{short}_sum")]
+    work = new_work_dir(messages.sparkSession, "sensor-hours")
+    readings.groupBy("sensor_id", F.date_trunc("hour", "event_time").alias("hour")).agg(*sums).write.parquet(work)
+    hours = messages.sparkSession.read.parquet(work)
+    pooled = hours.groupBy("hour").agg(*(F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_n")).alias(f"{m}_mean") for m in measures))
+    results = []
+    for m in measures:
+        n = F.sum(f"{m}_n")
+        results += [n.alias(f"{m}_readings"), F.try_divide(F.sum(f"{m}_sum"), n).alias(f"{m}_avg"),
+                    F.try_divide(F.sum(F.when(F.col(f"{m}_n") > 0, F.col(f"{m}_n") * F.col(f"{m}_mean"))), n).alias(f"{m}_expected")]
+    return hours.join(pooled, "hour").groupBy("sensor_id").agg(*results)
+
+
 def dedupe_sensor_readings(messages: DataFrame) -> DataFrame:
     """Accepted messages with one row per distinct value: the first arrival.
 
@@ -435,6 +462,10 @@ def run_hourly_sensor_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_sensor_stats(_messages(spark, tables_dir))
 
 
+def run_sensor_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensor_bias(_messages(spark, tables_dir))
+
+
 def run_tumbling_sensor_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tumbling_sensor_averages(_messages(spark, tables_dir))
 
@@ -600,6 +631,14 @@ SELECT sensor_id, date_trunc('hour', event_time) AS hour, count(*) AS readings,
 FROM readings WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
 
+SENSOR_BIAS_SQL = "WITH " + READING_DECODE_CTES + """,
+e AS (SELECT sensor_id, t, h, avg(t) OVER w AS tm, avg(h) OVER w AS hm FROM readings
+      WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL WINDOW w AS (PARTITION BY date_trunc('hour', event_time)))
+SELECT sensor_id, count(t) AS t_readings, avg(t) AS t_avg, avg(tm) FILTER (WHERE t IS NOT NULL) AS t_expected,
+       count(h) AS h_readings, avg(h) AS h_avg, avg(hm) FILTER (WHERE h IS NOT NULL) AS h_expected
+FROM e GROUP BY sensor_id
+"""
+
 TUMBLING_SENSOR_AVERAGES_SQL = "WITH " + READING_DECODE_CTES + """,
 e AS (SELECT *, epoch_us(event_time) // 1000000 AS es FROM readings WHERE event_time IS NOT NULL),
 m AS (SELECT max(es) AS mx FROM e)

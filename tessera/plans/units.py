@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import top_k
+from tessera.operators.quantiles import exact_quantiles
 from tessera.operators.reuse import cached
 from tessera.session import new_work_dir
 from tessera.sources.files import read_table
@@ -60,6 +61,33 @@ def unit_priority_report(calls: DataFrame, out_dir: str, below: int = 3, more_th
     return spark.read.parquet(f"{out_dir}/busy_unit_mix")
 
 
+def call_response_times(calls: DataFrame) -> DataFrame:
+    """How long calls wait for their first unit, per battalion and call type.
+
+    A call is all rows that share number, battalion and type. It waits from the
+    first time it was received to the first time a unit was dispatched, in
+    seconds. Calls without a dispatch count as ``never_dispatched`` and have no
+    wait. Median and 90th percentile are exact.
+    """
+    groups = ["battalion", "call_type"]
+    spark, work = calls.sparkSession, new_work_dir(calls.sparkSession, "call-waits")
+    wait = F.unix_micros(F.min("dispatched_at")) - F.unix_micros(F.min("received_at"))
+    calls.groupBy("call_number", *groups).agg(wait.alias("wait")).write.parquet(work)
+    waits = spark.read.parquet(work)
+    totals = waits.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("wait").isNull()).alias("never_dispatched"),
+        (F.try_divide(F.sum(F.col("wait").cast("decimal(20,0)")).cast("double"), F.count("wait")) / 1_000_000).alias("avg_wait"))
+    ranks = exact_quantiles(waits, groups, "wait", {"median_wait": 0.5, "p90_wait": 0.9})
+    same = [totals[g].eqNullSafe(ranks[g]) for g in groups]
+    return totals.join(ranks, same, "left").select(
+        *[totals[g] for g in groups], "calls", "never_dispatched", "avg_wait",
+        *((F.col(c) / 1_000_000).alias(c) for c in ("median_wait", "p90_wait")))
+
+
+def run_call_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return call_response_times(read_table(spark, tables_dir, "unit_calls"))
+
+
 def run_busy_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return busy_units(read_table(spark, tables_dir, "unit_calls"))
 
@@ -97,3 +125,11 @@ busy AS (SELECT unit_id, count(*) AS count FROM unit_calls WHERE final_priority
 SELECT mix.unit_id, mix.final_priority, mix.rows, busy.count AS urgent_calls
 FROM mix JOIN busy ON mix.unit_id IS NOT DISTINCT FROM busy.unit_id
 """
+
+CALL_RESPONSE_TIMES_SQL = """
+WITH c AS (SELECT battalion, call_type, (epoch_us(min(dispatched_at)) - epoch_us(min(received_at))) / 1000000 AS wait
+           FROM unit_calls GROUP BY call_number, battalion, call_type)
+SELECT battalion, call_type, count(*) AS calls, count(*) FILTER (WHERE wait IS NULL) AS never_dispatched,
+       avg(wait) AS avg_wait, quantile_cont(wait, 0.5) AS median_wait, quantile_cont(wait, 0.9) AS p90_wait
+FROM c GROUP BY battalion, call_type
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import athletes, lake, medal_log, results, retail, sensors, units
+from tessera.plans import athletes, customers, lake, medal_log, results, retail, sensors, units
 from tests.oracle import assert_same, data_dir
 
 CASES = {
@@ -59,6 +59,15 @@ CASES = {
     "medal_log_gaps": (medal_log.run_medal_log_gaps, medal_log.MEDAL_LOG_GAPS_SQL),
     "tumbling_sensor_averages": (sensors.run_tumbling_sensor_averages, sensors.TUMBLING_SENSOR_AVERAGES_SQL),
     "sensor_silences": (sensors.run_sensor_silences, sensors.SENSOR_SILENCES_SQL),
+    "also_bought": (customers.run_also_bought, customers.ALSO_BOUGHT_SQL),
+    "recommend_products": (customers.run_recommend_products, customers.RECOMMEND_PRODUCTS_SQL),
+    "buyer_retention": (customers.run_buyer_retention, customers.BUYER_RETENTION_SQL),
+    "clean_shop_summary": (retail.run_clean_shop_summary, retail.CLEAN_SHOP_SUMMARY_SQL),
+    "call_response_times": (units.run_call_response_times, units.CALL_RESPONSE_TIMES_SQL),
+    "sensor_bias": (sensors.run_sensor_bias, sensors.SENSOR_BIAS_SQL),
+    "athlete_careers": (athletes.run_athlete_careers, athletes.ATHLETE_CAREERS_SQL),
+    "result_features": (athletes.run_result_features, athletes.RESULT_FEATURES_SQL),
+    "result_history": (results.run_result_history, results.RESULT_HISTORY_SQL),
     "medal_share_by_edition": (athletes.run_medal_share_by_edition, athletes.MEDAL_SHARE_BY_EDITION_SQL),
 }
 
