@@ -27,7 +27,8 @@ def is_json_object(text: Column) -> Column:
     is an object with other text after it or with keys in single quotes.
     """
     neutral = _without_nan(text)
-    alone = F.json_array_length(F.concat(F.lit("["), neutral, F.lit("]"))) == 1
+    # Text after the object would end the array early or add to it.
+    alone = F.json_array_length(F.concat(F.lit("["), neutral, F.lit(",0]"))) == 2
     quoted = ~text.contains("'") | F.try_parse_json(neutral).isNotNull()
     return F.coalesce(F.json_object_keys(neutral).isNotNull() & alone & quoted, F.lit(False))
 
@@ -40,8 +41,8 @@ def _is_quoted(text: Column, name: str) -> Column:
 
 CORRUPT = "_corrupt"
 
-# A closing brace followed by anything that cannot follow it inside an object.
-_TEXT_AFTER_OBJECT = r"\}\s*[^\s,\]}]"
+# Anything after a closing brace: more text, or the rest of an outer object.
+_TEXT_AFTER_BRACE = r"\}\s*\S"
 
 
 def decode_json(df: DataFrame, text: str, schema: StructType, accepted: str = "accepted") -> DataFrame:
@@ -53,19 +54,19 @@ def decode_json(df: DataFrame, text: str, schema: StructType, accepted: str = "a
     expected, or a number where text is expected. The bare ``NaN`` token
     reads as NaN. Fields of rejected rows are NULL.
 
-    The JSON is parsed once per row: the parsed value passes through an
-    explode of one element, below which Spark cannot copy the parse into
-    later filters. Only rows the parser marks as corrupt, which includes rows
-    with a wrongly typed field, and rows with text after a brace are checked
-    again.
+    The JSON is parsed once per row, and checked once: the parsed value and then
+    the checked one pass through an explode of one element, below which Spark
+    cannot copy them into later filters and columns. Only rows the parser marks
+    as corrupt, which includes rows with a wrongly typed field, and rows with
+    text after a brace are parsed again.
     """
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
     parsed = df.withColumn("_json", F.explode(F.array(F.from_json(
         F.col(text), with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}))))
     raw = F.col(text)
     ok = F.col("_json").isNotNull() & (
-        (F.col("_json." + CORRUPT).isNull() & ~raw.rlike(_TEXT_AFTER_OBJECT)) | is_json_object(raw))
-    cols = []
+        (F.col("_json." + CORRUPT).isNull() & ~raw.rlike(_TEXT_AFTER_BRACE)) | is_json_object(raw))
+    cols = [F.coalesce(ok, F.lit(False)).alias("_accepted")]
     for f in schema.fields:
         c = F.col("_json." + f.name)
         if isinstance(f.dataType, StringType):
@@ -74,9 +75,11 @@ def decode_json(df: DataFrame, text: str, schema: StructType, accepted: str = "a
         elif isinstance(f.dataType, (DoubleType, FloatType)):
             suspicious = F.isnan(c) | (F.abs(c) == float("inf"))
             c = F.when(suspicious & _is_quoted(raw, f.name), F.lit(None)).otherwise(c)
-        cols.append(F.when(F.col(accepted), c).cast(f.dataType).alias(f.name))
-    return (parsed.withColumn(accepted, F.coalesce(ok, F.lit(False)))
-            .select(*[F.col("`" + c + "`") for c in df.columns], accepted, *cols))
+        cols.append(c.cast(f.dataType).alias(f.name))
+    checked = parsed.withColumn("_checked", F.explode(F.array(F.struct(*cols))))
+    known = F.col("_checked._accepted")
+    return checked.select(*[F.col("`" + c + "`") for c in df.columns], known.alias(accepted),
+                          *(F.when(known, F.col("_checked." + f.name)).alias(f.name) for f in schema.fields))
 
 
 def json_value(*cols: Column | str) -> Column:

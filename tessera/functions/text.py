@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # spaces and hyphens included.
 SCRUB_PATTERN = '[^A-Za-z0-9,.\\\\"\']'
 
+# A number in decimal notation.
+DECIMAL_PATTERN = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+
 # Label given to a result row without a medal.
 NO_MEDAL = "No medal"
 
@@ -33,11 +36,12 @@ def decimal_comma(c: Column) -> Column:
 
 
 def to_double(c: Column) -> Column:
-    """Parse text as a number; text that is not a number gives NULL.
+    """Parse text in decimal notation as a number; other text gives NULL.
 
-    A number with a type letter, such as ``180d``, is not a number here.
+    An exponent and outer spaces may be there. Type letters (``180d``),
+    hexadecimal digits (``0xB4p0``) and names such as ``NaN`` are not numbers.
     """
-    return F.when(~c.rlike(r"[0-9.][dDfF]\s*$"), c.try_cast("double"))
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def nan_to_null(c: Column) -> Column:

@@ -10,6 +10,7 @@ the row shape only, so they run unchanged on either.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
@@ -19,6 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
+from tessera.sources.versions import VersionedTable
+
+# Where reading starts: ``earliest``, ``latest``, a time (ISO 8601, UTC) or the first offset of each partition.
+Start = str | dict[int, int]
+
+# Messages that a topic folder can number within one microsecond.
+_PER_MICROSECOND = 4096
+
 MESSAGE_SCHEMA = StructType([
     StructField("key", BinaryType()),
     StructField("value", BinaryType()),
@@ -50,11 +59,13 @@ class Topic:
         return bool(self.kafka)
 
 
-def kafka_read_options(topics: list[str], options: dict[str, str], starting: str = "earliest",
+def kafka_read_options(topics: list[str], options: dict[str, str], starting: Start = "earliest",
                        streaming: bool = True) -> dict[str, str]:
-    """Options for Spark's Kafka source over one or several topics."""
+    """Options for Spark's Kafka source over one or several topics. Offsets must name every partition."""
     opts = {**options, "subscribe": ",".join(topics)}
-    if starting in ("earliest", "latest"):
+    if isinstance(starting, dict):
+        opts["startingOffsets"] = json.dumps({t: {str(p): o for p, o in starting.items()} for t in topics})
+    elif starting in ("earliest", "latest"):
         opts["startingOffsets"] = starting
     else:
         opts["startingTimestamp"] = str(round(_utc(starting).timestamp() * 1000))
@@ -63,15 +74,44 @@ def kafka_read_options(topics: list[str], options: dict[str, str], starting: str
     return opts
 
 
+def kafka_write_options(options: dict[str, str]) -> dict[str, str]:
+    """Those of a topic's connector options that Spark's Kafka sink takes; reading options are left out."""
+    return {k: v for k, v in options.items() if k.startswith("kafka.")}
+
+
+def topic_end(spark: SparkSession, topic: Topic) -> Start:
+    """Where the next message will stand: an offset for each partition of a folder, the present time for Kafka."""
+    if topic.is_kafka():
+        return datetime.now(UTC).isoformat()
+    ends = read_topic(spark, topic).groupBy("partition").agg((F.max("offset") + 1).alias("next")).dropna()
+    return {r["partition"]: r["next"] for r in ends.collect()}
+
+
+def kept_start(spark: SparkSession, topic: Topic, starting: Start, checkpoint: str) -> Start:
+    """Where a stream with this checkpoint started at first, so that a restart misses nothing sent in between.
+
+    The first call finds the topic's end, if that is asked for, and writes the
+    position beside the checkpoint; later calls return it, whatever they ask for.
+    """
+    if starting == "earliest":
+        return starting
+    kept = VersionedTable(f"{checkpoint.rstrip('/')}-start")
+    if kept.version(spark) is None:
+        position = topic_end(spark, topic) if starting == "latest" else starting
+        kept.replace(spark.createDataFrame([(json.dumps(position),)], "position string").coalesce(1))
+    position = json.loads(kept.read(spark).first()["position"])
+    return {int(p): o for p, o in position.items()} if isinstance(position, dict) else position
+
+
 def read_topics(spark: SparkSession, topics: list[Topic], streaming: bool,
-                starting: str = "earliest") -> DataFrame:
+                starting: Start = "earliest") -> DataFrame:
     """Read one or several topics as one table of messages.
 
     Topics that share a location are read in one scan and told apart by
     the ``topic`` column; other locations are read beside it. From a folder,
-    ``latest`` gives messages stamped from now on. A stream that restarts
-    should rather pass the time of its first start (ISO 8601, UTC), which both
-    kinds of location accept.
+    ``latest`` gives messages stamped from now on. A stream that may restart
+    passes its :func:`kept_start` instead. Partitions that given offsets do not
+    name are read from their beginning.
     """
     places: dict[tuple, list[Topic]] = {}
     for topic in topics:
@@ -79,7 +119,7 @@ def read_topics(spark: SparkSession, topics: list[Topic], streaming: bool,
     return reduce(DataFrame.unionByName, (_read_location(spark, found, streaming, starting) for found in places.values()))
 
 
-def _read_location(spark: SparkSession, topics: list[Topic], streaming: bool, starting: str) -> DataFrame:
+def _read_location(spark: SparkSession, topics: list[Topic], streaming: bool, starting: Start) -> DataFrame:
     first = topics[0]
     names = [t.name for t in topics]
     if first.is_kafka():
@@ -95,6 +135,9 @@ def _read_location(spark: SparkSession, topics: list[Topic], streaming: bool, st
     df = reader.parquet(first.path).where(F.col("topic").isin(names))
     if starting == "earliest":
         return df
+    if isinstance(starting, dict):
+        first = F.create_map(*(F.lit(x) for pair in starting.items() for x in pair)) if starting else F.lit(None).cast("map<int,long>")
+        return df.where(F.coalesce(F.col("offset") >= F.try_element_at(first, F.col("partition")), F.lit(True)))
     since = datetime.now(UTC) if starting == "latest" else _utc(starting)
     return df.where(F.col("timestamp") >= F.timestamp_micros(F.lit(round(since.timestamp() * 1_000_000))))
 
@@ -105,8 +148,8 @@ def _utc(time: str) -> datetime:
 
 
 def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False,
-               starting: str = "earliest") -> DataFrame:
-    """Read one topic from ``starting`` (``earliest``, ``latest`` or a time)."""
+               starting: Start = "earliest") -> DataFrame:
+    """Read one topic from ``starting`` on."""
     return read_topics(spark, [topic], streaming, starting)
 
 
@@ -122,17 +165,16 @@ def write_messages(messages: DataFrame, target: Topic) -> None:
 
     Each row is one message; a ``topic`` column routes rows to different
     topics in one write. A folder-backed topic stamps the write time as the
-    broker time and leaves partition and offset unset, as only a broker
-    assigns those.
+    broker time and makes a partition of each task. Offsets start from the write
+    time, so they rise from write to write, with gaps.
     """
     if target.is_kafka():
-        opts = {k: v for k, v in target.kafka.items() if k.startswith("kafka.")}
-        messages.select("key", "value", "topic").write.format("kafka").options(**opts).save()
+        messages.select("key", "value", "topic").write.format("kafka").options(**kafka_write_options(target.kafka)).save()
         return
     (messages.select(
         "key", "value", "topic",
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
+        F.spark_partition_id().alias("partition"),
+        (F.unix_micros(F.current_timestamp()) * _PER_MICROSECOND + F.monotonically_increasing_id() % (1 << 33)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     ).write.mode("append").parquet(target.path))

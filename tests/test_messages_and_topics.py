@@ -1,24 +1,26 @@
 """Strict decoding, start offsets, rule plans, rounding and freshness, on rows made up for the tests."""
 
+import json
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tessera.functions.messages import decode_json
+from tessera.functions.messages import _TEXT_AFTER_BRACE, decode_json
 from tessera.functions.text import to_double
 from tessera.operators.rules import match_rules
 from tessera.plans import sensors
 from tessera.plans.medal_log import log_freshness
 from tessera.plans.retail import as_text
 from tessera.sources.files import csv_scan
-from tessera.sources.topics import MESSAGE_SCHEMA, Topic, kafka_read_options, read_topics
+from tessera.sources.topics import (MESSAGE_SCHEMA, Topic, kafka_read_options, kafka_write_options, kept_start, message_rows, read_topic,
+                                    read_topics, write_messages)
 from tessera.streaming.jobs import MEASURE_TYPE
 
 
 def test_only_single_json_objects_are_accepted(spark):
     good = ['{"a":1}', ' {"a":NaN} ', '{"b":"it\'s }x"}', '{"c":{"d":[1]},"a":2}', '{"a":"1"}']
-    bad = ["{'a':1}", '{"a":1} xyz', '{"a":1}{"a":2}', '{"a":1', "[1]", "ping", "", None]
+    bad = ['{"a":1}}', '{"a":1},', '{"a":1}]', '{"a":1},{"b":"x"}', '{"c":{"d":1}}}', "{'a':1}", '{"a":1} xyz', '{"a":1}{"a":2}', '{"a":1', "[1]", "ping", "", None]
     rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
     schema = StructType([StructField("a", DoubleType()), StructField("b", StringType())])
     found = decode_json(rows, "t", schema).collect()
@@ -41,11 +43,13 @@ def test_fields_of_the_wrong_kind_are_null(spark):
 def test_messages_are_parsed_once(spark, sf):
     plan = sensors.run_hourly_sensor_stats(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+    assert plan.count(_TEXT_AFTER_BRACE) == 1
 
 
-def test_numbers_with_type_letters_are_text(spark):
-    rows = spark.createDataFrame([("180d",), ("180f ",), ("180",), ("1e2",), (" 70.5 ",), ("x",), (None,)], "t string")
-    assert [r[0] for r in rows.select(to_double(F.col("t"))).collect()] == [None, None, 180.0, 100.0, 70.5, None, None]
+def test_only_decimal_notation_is_a_number(spark):
+    rows = spark.createDataFrame([("180d",), ("180f ",), ("180",), ("1e2",), (" 70.5 ",), ("x",), (None,), ("0xB4p0",), ("NaN",), (".5",), ("-3.",), (".",)], "t string")
+    assert [r[0] for r in rows.select(to_double(F.col("t"))).collect()] == [
+        None, None, 180.0, 100.0, 70.5, None, None, None, None, 0.5, -3.0, None]
 
 
 def _topic(spark, path, name, times):
@@ -71,6 +75,23 @@ def test_kafka_options():
     server = {"kafka.bootstrap.servers": "host:9092"}
     assert kafka_read_options(["a", "b"], server) == {**server, "subscribe": "a,b", "startingOffsets": "earliest"}
     assert kafka_read_options(["a"], server, "1970-01-01T00:00:02")["startingTimestamp"] == "2000"
+    assert json.loads(kafka_read_options(["a"], server, {0: 5, 1: 7})["startingOffsets"]) == {"a": {"0": 5, "1": 7}}
+    assert kafka_write_options({**server, "kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": "9"}) == {
+        **server, "kafka.security.protocol": "SSL"}
+
+
+def test_a_stream_keeps_the_place_where_it_first_started(spark, tmp_path):
+    topic = _topic(spark, tmp_path / "t", "t", [datetime(2026, 1, 1, tzinfo=UTC)] * 3)
+    start = kept_start(spark, topic, "latest", str(tmp_path / "checkpoint"))
+    assert start == {0: 3} and read_topic(spark, topic, starting=start).count() == 0
+    for text in ("x", "y"):
+        write_messages(spark.range(4).repartition(2).select(*message_rows(F.lit(text), "t")), topic)
+        assert kept_start(spark, topic, "latest", str(tmp_path / "checkpoint")) == start
+    later = read_topic(spark, topic, starting=start)
+    assert later.count() == 8 and later.select("partition", "offset").distinct().count() == 8
+    order = [bytes(r.value).decode() for r in later.where("partition = 0").orderBy("offset").collect()]
+    assert order == sorted(order)
+    assert read_topic(spark, topic, starting={0: 2}).count() == 9
 
 
 def test_both_rule_plans_find_the_same(spark):
