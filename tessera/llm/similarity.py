@@ -60,6 +60,11 @@ def _set_id(grams: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "big", signed=True) if len(grams) else None
 
 
+def _sketch_bits(size: int) -> int:
+    """Bits in a full sketch: two to four for each n-gram, so that it tells sets of any size apart."""
+    return max(256, 1 << (2 * size).bit_length())
+
+
 def _parities(grams: np.ndarray, bits: int) -> bytes:
     """For each of ``bits`` classes of n-grams whether their number is odd."""
     return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
@@ -79,7 +84,7 @@ def _describe(words: int):
                 pa.array(np.concatenate([[len(s) for s in sets], seen[often]]).astype(np.int64)),
                 pa.array([_set_id(s) for s in sets] + [None] * m, pa.int64()),
                 pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(slots)]),
-                pa.array([_parities(s, max(256, 1 << (2 * len(s)).bit_length())) for s in sets] + [None] * m, pa.binary()),
+                pa.array([_parities(s, _sketch_bits(len(s))) for s in sets] + [None] * m, pa.binary()),
             ], names=["doc_id", "size", "set_id", "slot", "sketch"])
     return run
 
@@ -195,37 +200,63 @@ def _first_pairs(percent: int):
     return run
 
 
-def _cross_pairs(percent: int):
-    """All pairs of two blocks of a long list, or of one, that may be similar and are not in one component yet."""
+def _folded(sketches: np.ndarray) -> np.ndarray:
+    """Sketches with half as many classes."""
+    half = sketches.shape[1] // 2
+    return sketches[:, :half] ^ sketches[:, half:]
+
+
+def _cross_pairs(percent: int, nearest: bool):
+    """Pairs of two blocks of a long list, or of one, that may be similar by their full sketches and are not in one component yet.
+
+    With ``nearest`` only the most similar partner of each set and block.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _lists(batches):
             grams, size, sets, component, block, other = (
                 table[c].to_numpy() for c in ("gram", "size", "set_id", "component", "block", "other_block"))
-            sketch = _sketches(table)
             begin = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
             for b, e in zip(begin, np.append(begin[1:], len(grams))):
-                for i in range(b, e):
-                    # Rows are sorted by size: similar documents end where sizes are too large.
-                    to = b + int(np.searchsorted(size[b:e], size[i] * 100 // percent, side="right"))
-                    j = np.arange(i + 1, to)
-                    j = j[(component[j] != component[i]) & ((block[j] != block[i]) | (block[i] == other[i]))]
-                    j = j[_may_link(size[i], size[j], sketch[i], sketch[j], percent)] if len(j) else j
-                    if len(j):
-                        yield pa.RecordBatch.from_arrays([
-                            pa.array(np.minimum(sets[i], sets[j])), pa.array(np.maximum(sets[i], sets[j]))], names=["set_id", "other"])
+                # Rows are sorted by size, so sketches of one length lie together. A similar set is at most one length longer.
+                held = table["full_sketch"].slice(b, e - b).to_pylist()
+                length = np.array([len(x) for x in held])
+                cuts = b + np.flatnonzero(np.concatenate([[True], length[1:] != length[:-1], [True]]))
+                groups = [(lo, hi, np.frombuffer(b"".join(held[lo - b:hi - b]), np.uint64).reshape(hi - lo, -1)) for lo, hi in zip(cuts[:-1], cuts[1:])]
+                for g, (lo, hi, sketch) in enumerate(groups):
+                    longer = groups[g + 1] if g + 1 < len(groups) and groups[g + 1][2].shape[1] == 2 * sketch.shape[1] else None
+                    sides = [(lo, hi, sketch)] + ([(*longer[:2], _folded(longer[2]))] if longer else [])
+                    for i in range(lo, hi):
+                        to = b + int(np.searchsorted(size[b:e], size[i] * 100 // percent, side="right"))
+                        best = (len(held) << 32, 0)
+                        for first, last, others in sides:
+                            j = np.arange(max(i + 1, first), min(to, last))
+                            j = j[(component[j] != component[i]) & ((block[j] != block[i]) | (block[i] == other[i]))] if len(j) else j
+                            if len(j):
+                                apart = np.bitwise_count(others[j - first] ^ sketch[i - lo]).sum(1, dtype=np.int64)
+                                near = apart * (100 + percent) <= (size[j].astype(np.int64) + size[i]) * (100 - percent)
+                                j, apart = j[near], apart[near]
+                            if len(j) and nearest:
+                                best = min(best, (int(apart.min()), int(j[apart.argmin()])))
+                            elif len(j):
+                                yield pa.RecordBatch.from_arrays([
+                                    pa.array(np.minimum(sets[i], sets[j])), pa.array(np.maximum(sets[i], sets[j]))], names=["set_id", "other"])
+                        if best[1]:
+                            pair = sorted([int(sets[i]), int(sets[best[1]])])
+                            yield pa.RecordBatch.from_arrays([pa.array(pair[:1]), pa.array(pair[1:])], names=["set_id", "other"])
     return run
 
 
-def _block_pairs(lists: DataFrame) -> DataFrame:
+def _block_pairs(lists: DataFrame, sketches: DataFrame) -> DataFrame:
     """Long lists that still span several components, cut into blocks that meet two by two, sorted by size.
 
     ``gram`` becomes a key of the list and its two blocks, so that a list of
-    any length is spread over many tasks.
+    any length is spread over many tasks. ``sketches`` has the full sketches.
     """
     open_ = lists.groupBy("gram").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"), F.min("component").alias("least"),
                                       F.max("component").alias("most")).where("least <> most").select("gram", "blocks")
     parts = open_.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
-    met = (lists.withColumn("part", F.pmod(F.hash("set_id"), F.lit(_PARTS))).join(parts, ["gram", "part"]).withColumn("block", F.pmod("set_id", "blocks").cast("int"))
+    met = (lists.withColumn("part", F.pmod(F.hash("set_id"), F.lit(_PARTS))).join(parts, ["gram", "part"])
+           .drop("sketch").join(sketches.select("set_id", F.col("sketch").alias("full_sketch")), "set_id").withColumn("block", F.pmod("set_id", "blocks").cast("int"))
            .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     key = F.xxhash64("gram", F.least("block", "other_block"), F.greatest("block", "other_block"))
     return met.withColumn("gram", key).drop("blocks", "part").repartition("gram").sortWithinPartitions("gram", "size")
@@ -295,9 +326,9 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR, words: int = WO
     merged to find partners; the other, long lists are never walked but
     probed: a candidate's n-grams are looked up by binary search. Rarity comes
     from counters over all documents and affects speed only. Copies with equal
-    sets take part once. Each set is first compared in full with one partner;
-    further pairs only matter, and are only compared, between components that
-    are not linked by then.
+    sets take part once. Each set is first compared in full with one partner,
+    then with the nearest in each block of its lists; further pairs only matter,
+    and are only compared, between components that are not linked by then.
 
     Words are runs of anything but white space, with A-Z in lower case. A text
     with fewer words than an n-gram has one n-gram, all its words. Null, empty
@@ -330,14 +361,17 @@ def similar_groups(documents: DataFrame, percent: int = SIMILAR, words: int = WO
         known = linked.select(F.col("node").alias(key), F.col("component").alias(name))
         return table.join(known, key, "left").withColumn(name, F.coalesce(name, key))
 
-    late = _block_pairs(component_of(found.where("other is null").drop("other"), "set_id", "component")).mapInArrow(
-        _cross_pairs(percent), "set_id long, other long")
-    apart = component_of(component_of(pairs, "set_id", "component"), "other", "other_component").where("component <> other_component")
-    rest = plausible(apart.select("set_id", "other").unionByName(late).distinct().join(
-        one_each.select(F.col("other").alias("set_id"), F.col("set_id").alias("other")), ["set_id", "other"], "left_anti"), "rest")
-    more = _similar(rest, texts, firsts, words, percent)
-    if not more.isEmpty():
-        linked = components(linked.select("node", "component").unionByName(more.toDF("node", "component")))
+    compared = one_each.select(F.col("other").alias("set_id"), F.col("set_id").alias("other"))
+    # Most sets are linked by their nearest partner, which leaves few pairs between components for the second turn.
+    for nearest in (True, False):
+        late = _block_pairs(component_of(found.where("other is null").drop("other"), "set_id", "component"), sketches).mapInArrow(
+            _cross_pairs(percent, nearest), "set_id long, other long")
+        apart = component_of(component_of(pairs, "set_id", "component"), "other", "other_component").where("component <> other_component")
+        rest = stored(apart.select("set_id", "other").unionByName(late).distinct().join(compared, ["set_id", "other"], "left_anti"), "rest")
+        compared = compared.unionByName(rest)
+        more = _similar(rest, texts, firsts, words, percent)
+        if not more.isEmpty():
+            linked = components(linked.select("node", "component").unionByName(more.toDF("node", "component")))
 
     sets = component_of(firsts, "set_id", "component")
     smallest = sets.groupBy("component").agg(F.min("doc_id").alias("component_id"))
