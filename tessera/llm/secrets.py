@@ -334,5 +334,6 @@ def run_find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def number(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
 
-    return found.select("doc_id", *(number(k).alias(f"n_{k}") for k in KINDS),
-                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "field")), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("doc_id", *(number(k).alias(f"n_{k}") for k in KINDS[:3]),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "field")), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"), number("field").alias("n_field"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.llm.html import text_blocks
 from tessera.llm.tables import text_slices
 
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
+_LINK = re.compile(r"""<a\s(?:[^<>]*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^"'\s>]+))""", re.IGNORECASE)
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.IGNORECASE | re.DOTALL)
 _LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _FIELDS = ("source_id", "record_id", "warc_type", "refers_to", "target_uri", "date", "source_digest", "content_type", "block_digest", "content_length", "record")
@@ -53,7 +53,7 @@ def derived_records(response: dict) -> list[dict]:
     title, language = _TITLE.search(html), _LANGUAGE.search(html)
     fields = [("title", unescape(title[1]) if title else None), ("language", language[1] if language else None)]
     fields += [("source-header", line) for line in (response["http_headers"] or "").splitlines() if line.strip()]
-    fields += [("outlink", link) for link in dict.fromkeys(_LINK.findall(html))]
+    fields += [("outlink", link) for link in dict.fromkeys(unescape("".join(found)).strip() for found in _LINK.findall(html))]
     about = "".join(f"{k}: {_line(v)}\r\n" for k, v in fields if v)
     return [_record(response, "metadata", "application/warc-fields", about),
             _record(response, "conversion", "text/plain; charset=utf-8", "\n".join(b.text for b in text_blocks(html)))]

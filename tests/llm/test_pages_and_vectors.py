@@ -3,6 +3,7 @@
 import gzip
 import itertools
 import random
+import re
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import numpy as np
 from tessera.llm.extraction import extract_articles, main_text, minimum_cut
 from tessera.llm.html import text_blocks
 from tessera.llm.neighbours import nearest_neighbours
-from tessera.llm.warc import derive_records, digest, write_warc
+from tessera.llm.warc import derive_records, derived_records, digest, write_warc
 
 PAGE = """<!doctype html><html lang=en><head><title>T</title><style>p{}</style></head><body class="home">
 <header><a href="/">Home</a></header><nav><ul><li><a href=/a>A</a><li><a href=/b>B</a></ul></nav>
@@ -76,6 +77,13 @@ def test_cut_costs_no_more_than_any_other():
         assert cost(minimum_cut(scores, edges)) <= min(map(cost, itertools.product([False, True], repeat=n))) + 1e-6
 
 
+def test_outlinks_are_whole_decoded_addresses():
+    html = '<a data-href="/no" class=x href="my file.html?a=1&amp;b=2">t</a><A HREF=/plain>u</A><a\nhref=\'/q\'>v</a><abbr href="/no"><a name="x">' + "<a " * 2_000
+    response = dict.fromkeys(("target_uri", "date", "payload_digest", "http_headers")) | {"record_id": "<urn:uuid:1>", "payload": html}
+    about = derived_records(response)[0]["record"]
+    assert re.findall("outlink: (.*)\r\n", about) == ["my file.html?a=1&b=2", "/plain", "/q"]
+
+
 def test_records_refer_to_their_response(spark, tmp_path):
     rows = [("<urn:uuid:1>", "http://x/", "2026-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s", "sha1:A", PAGE), ("<urn:uuid:2>", None, None, None, None, None)]
     records = derive_records(spark.createDataFrame(rows, "record_id string, target_uri string, date string, http_headers string, payload_digest string, payload string"))
