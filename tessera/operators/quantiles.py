@@ -1,4 +1,4 @@
-"""Exact percentiles per group, for groups of any size."""
+"""Exact places and percentiles per group, for groups of any size."""
 
 from __future__ import annotations
 
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tessera.session import new_work_dir
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
-    """One row per group with exact percentiles of ``value``, linear between neighbours.
+def ranked_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Each group's distinct values with the places they take in ascending order.
 
-    ``quantiles`` maps a new column to its share p: of n values in ascending
-    order, the one at place 1 + p(n - 1). NULL values are left out; a group
-    without others is absent. NULL is a key value like any other.
+    Beside ``keys`` and ``value``: ``_n`` rows hold the value, the last of them is at
+    place ``_last`` (from 1), and the group has ``_total`` rows. NULL values are
+    left out. NULL is a key value like any other.
 
     Values are counted, then range-sorted into slices. What earlier slices hold
     of a group gives each value's places, so a group with most of the rows is
@@ -34,7 +34,18 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[
                       F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_before"), F.sum("_held").over(group).alias("_total")))
     same = reduce(lambda a, b: a & b, [counts[k].eqNullSafe(slices[f"_{k}"]) for k in keys], counts["_slice"] == slices["_part"])
     within = Window.partitionBy("_slice", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    placed = counts.withColumn("_last", F.sum("_n").over(within)).join(slices, same).withColumn("_last", F.col("_last") + F.col("_before"))
+    return (counts.withColumn("_last", F.sum("_n").over(within)).join(slices, same)
+            .select(*[counts[k] for k in keys], value, "_n", (F.col("_last") + F.col("_before")).alias("_last"), "_total"))
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """One row per group with exact percentiles of ``value``, linear between neighbours.
+
+    ``quantiles`` maps a new column to its share p: of n values in ascending
+    order, the one at place 1 + p(n - 1). NULL values are left out; a group
+    without others is absent. NULL is a key value like any other.
+    """
+    placed = ranked_values(df, keys, value)
 
     def at(place) -> F.Column:
         """The value at a place, counted from 1."""

@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tessera.functions.bounds import exact_mean
+from tessera.functions.bounds import exact_mean, exact_total, total_mean
 from tessera.functions.messages import decode_json, payload_text
 from tessera.functions.text import nan_to_null
 from tessera.functions.time import epoch_to_time, now_literal
 from tessera.operators.aggregates import first_by, top_k
-from tessera.operators.rules import match_rules, route
+from tessera.operators.rules import match_rules, route, rule_condition
 from tessera.session import new_work_dir
 from tessera.sources.files import parquet_overwrite, read_table
 from tessera.sources.topics import Topic, read_topic
@@ -208,6 +208,39 @@ def alert_episodes(messages: DataFrame, rules: DataFrame, slide_seconds: int = 3
             .select("code", "message", "episode_start", "episode_end", "windows"))
 
 
+def single_sensor_alerts(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Window alerts that would not have been raised without one of the sensors.
+
+    One row per alert (closed pooled window and matching rule) and sensor such that
+    the rule does not match the means of the window's other readings, ``t_rest`` and
+    ``h_rest``. These are NULL without other readings, and then only a rule without
+    bounds still matches. Readings without a sensor id count as one sensor, NULL.
+
+    Readings are added up once per window and sensor. Pooled means are sums of these
+    totals, and the other readings' means what is left after taking one sensor's away.
+    """
+    measures = {"t": "temperature", "h": "humidity"}
+    parts = ["exact", "large", "n"]
+    totals = (sensor_readings(messages).where(F.col("event_time").isNotNull())
+              .groupBy(F.window("event_time", WINDOW_SIZE, WINDOW_SLIDE).alias("window"), "sensor_id")
+              .agg(*[exact_total(nan_to_null(F.col(name))).alias(m) for m, name in measures.items()],
+                   F.count(F.lit(1)).alias("readings"), F.max("event_time").alias("last_event")))
+    sensors = closed_windows(totals)
+    pooled = sensors.groupBy("window").agg(*[F.sum(f"{m}.{part}").alias(f"{m}_{part}") for m in measures for part in parts])
+    means = [total_mean(*[F.col(f"{m}_{part}") for part in parts]).alias(f"{m}_avg") for m in measures]
+    alerts = match_rules(pooled.select("*", *means), rules, RULE_MEASURES)
+
+    def rest(m: str) -> Column:
+        exact, large, n = [F.col(f"{m}_{part}") - F.col(f"{m}.{part}") for part in parts]
+        return total_mean(exact, F.when(F.col(f"{m}.large") == F.col(f"{m}_large"), 0.0).otherwise(large), n)
+
+    candidates = alerts.join(sensors, "window").withColumns({f"{m}_rest": rest(m) for m in measures})
+    still_fires = rule_condition(candidates, candidates, [("h_rest", *RULE_MEASURES[0][1:]), ("t_rest", *RULE_MEASURES[1][1:])])
+    return candidates.where(~still_fires).select(
+        "window", "id", F.col("code").cast("string").alias("code"), "message", "sensor_id", "readings",
+        "t_avg", "h_avg", "t_rest", "h_rest")
+
+
 def reading_rule_matches(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Every single reading matched against the rules, NaN counting as NULL."""
     readings = sensor_readings(messages).select(
@@ -405,17 +438,21 @@ def late_sensor_readings(readings: DataFrame, delay_seconds: int = WATERMARK_DEL
     greatest event time that arrived before it, minus the delay) and how many
     of its windows it missed. Readings without an event time are left out.
 
-    The greatest earlier event time is found within each minute of arrival and
-    carried from minute to minute over one row each, so no task orders the topic.
+    Readings are range-sorted by arrival into slices of even size and written to the
+    shared folder, as a repeated sort may cut them elsewhere. The greatest earlier
+    event time is found within each slice and carried from slice to slice over one
+    row each, so that neither the topic nor a busy minute is ordered by one task.
     """
-    timed = readings.where(F.col("event_time").isNotNull()).withColumn("minute", F.date_trunc("minute", "timestamp"))
-    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (timed.groupBy("minute").agg(F.max("event_time").alias("latest"))
-               .select(F.col("minute").alias("_minute"), F.max("latest").over(earlier).alias("carried")))
-    before = Window.partitionBy("minute").orderBy("timestamp", "partition", "offset").rowsBetween(
-        Window.unboundedPreceding, -1)
-    seen = (timed.withColumn("within", F.max("event_time").over(before))
-            .join(carried, F.col("minute").eqNullSafe(F.col("_minute")))
+    spark, arrival = readings.sparkSession, ["timestamp", "partition", "offset"]
+    path = new_work_dir(spark, "sensor_arrivals")
+    (readings.where(F.col("event_time").isNotNull()).select(*arrival, "sensor_id", "event_time")
+     .repartitionByRange(*arrival).withColumn("slice", F.spark_partition_id()).write.parquet(path))
+    timed = spark.read.parquet(path)
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (timed.groupBy("slice").agg(F.max("event_time").alias("latest"))
+               .select("slice", F.max("latest").over(earlier).alias("carried")))
+    before = Window.partitionBy("slice").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
+    seen = (timed.withColumn("within", F.max("event_time").over(before)).join(carried, "slice")
             .withColumn("watermark", F.greatest("carried", "within") - F.make_dt_interval(secs=F.lit(delay_seconds))))
     last_end = F.floor(F.unix_seconds("event_time") / slide_seconds) * slide_seconds + size_seconds
     closed = [F.when(last_end - i * slide_seconds <= F.unix_seconds("watermark"), 1).otherwise(0)
@@ -490,6 +527,10 @@ def run_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alert_episodes(_messages(spark, tables_dir), _rules(spark, tables_dir))
 
 
+def run_single_sensor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return single_sensor_alerts(_messages(spark, tables_dir), _rules(spark, tables_dir))
+
+
 def run_dedupe_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_sensor_readings(_messages(spark, tables_dir))
 
@@ -507,11 +548,7 @@ def run_noisiest_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_late_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings that came too late for their windows; the topic is decoded once and written down."""
-    path = new_work_dir(spark, "sensor_arrivals")
-    parquet_overwrite(sensor_readings(_messages(spark, tables_dir)).select(
-        "partition", "offset", "timestamp", "sensor_id", "event_time"), path)
-    return late_sensor_readings(spark.read.parquet(path))
+    return late_sensor_readings(sensor_readings(_messages(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -608,6 +645,19 @@ SELECT code, message, make_timestamp(min(ws) * 1000000) AS episode_start,
 FROM isl GROUP BY id, code, message, run
 """
 
+# Each alert beside the means of the other sensors' readings, taken from the readings themselves.
+SINGLE_SENSOR_ALERTS_SQL = "WITH " + _WINDOW_CTES + """,
+p AS (SELECT ws, """ + _MEANS + """ FROM w, m WHERE ws + 60 <= mx - 10 GROUP BY ws),
+alerts AS (SELECT x.*, r.* FROM p AS x JOIN alert_conditions r ON """ + _RULE_MATCH + """),
+s AS (SELECT ws, sensor_id, count(*) AS readings FROM w GROUP BY ws, sensor_id),
+o AS (SELECT s.ws, s.sensor_id, s.readings, w.t, w.h
+      FROM s LEFT JOIN w ON w.ws = s.ws AND w.sensor_id IS DISTINCT FROM s.sensor_id),
+x AS (SELECT ws, sensor_id, readings, """ + _MEANS + """ FROM o GROUP BY ws, sensor_id, readings)
+SELECT {'start': make_timestamp(x.ws * 1000000), 'end': make_timestamp((x.ws + 60) * 1000000)} AS window, r.id,
+       CAST(r.code AS VARCHAR) AS code, r.message, x.sensor_id, x.readings, r.t_avg, r.h_avg, x.t_avg AS t_rest, x.h_avg AS h_rest
+FROM alerts r JOIN x ON x.ws = r.ws WHERE NOT coalesce((""" + _RULE_MATCH + """), false)
+"""
+
 READING_RULE_MATCHES_SQL = "WITH " + READING_DECODE_CTES + """,
 x AS (SELECT "partition", "offset", sensor_id, t AS t_avg, h AS h_avg FROM readings)
 SELECT x."partition", x."offset", x.sensor_id, r.code, r.message

@@ -49,6 +49,7 @@ CASES = {
     "validate_alert_rules": (sensors.run_validate_alert_rules, sensors.VALIDATE_ALERT_RULES_SQL),
     "alert_counts_by_code": (sensors.run_alert_counts_by_code, sensors.ALERT_COUNTS_BY_CODE_SQL),
     "alert_episodes": (sensors.run_alert_episodes, sensors.ALERT_EPISODES_SQL),
+    "single_sensor_alerts": (sensors.run_single_sensor_alerts, sensors.SINGLE_SENSOR_ALERTS_SQL),
     "dedupe_sensor_readings": (sensors.run_dedupe_sensor_readings, sensors.DEDUPE_SENSOR_READINGS_SQL),
     "noisiest_sensors": (sensors.run_noisiest_sensors, sensors.NOISIEST_SENSORS_SQL),
     "publish_results": (results.run_publish_results, results.PUBLISH_RESULTS_SQL),
