@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +62,18 @@ def positional_index(documents: DataFrame) -> DataFrame:
     return stored(documents.select("doc_id", "text").mapInArrow(_index_text, _POSTINGS), "postings")
 
 
-def _windows(items: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Terms of all windows (rows padded on the right), their lengths and their items."""
+class _Windows(NamedTuple):
+    """Distinct windows of benchmark items, and the items that hold each."""
+
+    terms: np.ndarray  # one row per window, zeros after its length
+    length: np.ndarray
+    first: np.ndarray  # where the window's items begin in ``items``
+    holders: np.ndarray  # how many these are
+    items: np.ndarray
+    names: list[str]
+
+
+def _windows(items: pa.Table, window: int) -> _Windows:
     terms, counts = word_hashes(items["text"].combine_chunks(), ALPHANUMERIC)
     begin = np.concatenate([[0], np.cumsum(counts)[:-1]])
     per_item = np.where(counts > 0, np.maximum(counts - window + 1, 1), 0)
@@ -70,11 +81,20 @@ def _windows(items: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.n
     start = begin[item] + np.arange(len(item)) - np.repeat(np.cumsum(per_item) - per_item, per_item)
     length = np.minimum(counts[item], window)
     padded = np.concatenate([terms, np.zeros(window, np.uint64)])
-    return padded[start[:, None] + np.arange(window)], length, item
+    rows = np.where(np.arange(window) < length[:, None], padded[start[:, None] + np.arange(window)], 0)
+    rows, which = np.unique(np.column_stack([length.astype(np.uint64), rows]), axis=0, return_inverse=True)
+    held = np.unique(which.ravel() * len(counts) + item)
+    holders = np.bincount(held // max(len(counts), 1), minlength=len(rows))
+    return _Windows(rows[:, 1:], rows[:, 0].astype(np.int64), np.cumsum(holders) - holders, holders, held % max(len(counts), 1), items["item_id"].to_pylist())
+
+
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row as often as ``counts`` says, and its number among the row's repeats."""
+    row = np.repeat(np.arange(len(counts)), counts)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _search(postings: pa.Table, windows: np.ndarray, length: np.ndarray, item: np.ndarray, names: list[str],
-            slop: int) -> pa.Table:
+def _search(postings: pa.Table, query: _Windows, slop: int) -> pa.Table:
     """Match all windows in one segment.
 
     A window starts from the places of its rarest term. The lists of its other
@@ -95,15 +115,15 @@ def _search(postings: pa.Table, windows: np.ndarray, length: np.ndarray, item: n
     span = int(places.max()) + 4 * _GAP
     keys = places + np.repeat(np.arange(len(sizes)), sizes) * span + _GAP  # sorted: by term, then by place
 
+    windows, length = query.terms, query.length
     rank = by_hash[np.minimum(np.searchsorted(terms, windows, sorter=by_hash), len(terms) - 1)]
     used = np.arange(windows.shape[1]) < length[:, None]
     whole = ((terms[rank] == windows) | ~used).all(1)
-    rank, used, length, item = rank[whole], used[whole], length[whole], item[whole]
+    rank, used, length, number = rank[whole], used[whole], length[whole], np.flatnonzero(whole)
     rarest = np.argsort(np.where(used, sizes[rank], np.iinfo(np.int64).max), axis=1, kind="stable")
 
     anchor = rank[np.arange(len(rank)), rarest[:, 0]]
-    w = np.repeat(np.arange(len(rank)), sizes[anchor])
-    nth = np.arange(len(w)) - np.repeat(np.cumsum(sizes[anchor]) - sizes[anchor], sizes[anchor])
+    w, nth = _spread(sizes[anchor])
     start = places[(np.cumsum(sizes) - sizes)[anchor[w]] + nth] - rarest[w, 0]
     exact = np.ones(len(w), bool)
     for step in range(1, windows.shape[1]):
@@ -120,25 +140,30 @@ def _search(postings: pa.Table, windows: np.ndarray, length: np.ndarray, item: n
     bounds = docs["positions"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
     in_order = np.argsort(bounds[:, 0])
     doc = in_order[np.searchsorted(bounds[in_order, 0], np.maximum(start, 0) + slop * (start < 0), side="right") - 1]
-    ids, doc_ids = {}, docs["doc_id"].to_pylist()
-    pair = doc * len(names) + item[w]
-    order = np.argsort(pair, kind="stable")
-    cuts = np.flatnonzero(np.diff(pair[order])) + 1
-    for rows in np.split(order, cuts):
-        good = rows[exact[rows]]
-        covered = np.unique(np.concatenate([np.arange(s, s + n) for s, n in zip(start[good], length[w[good]])])) if len(good) else []
-        ids[int(pair[rows[0]])] = (np.asarray(covered, np.int32), len(rows) - len(good))
+    match, nth = _spread(query.holders[number[w]])
+    pair = doc[match] * len(query.names) + query.items[query.first[number[w[match]]] + nth]
+    order = np.lexsort((start[match], pair))
+    match, (pairs, group) = match[order], np.unique(pair[order], return_inverse=True)
+    near = np.bincount(group[~exact[match]], minlength=len(pairs))
+
+    # Each exact match adds the places that earlier ones of the same document and item have not covered.
+    match, group = match[exact[match]], group[exact[match]]
+    begin = group * span + start[match]
+    end = begin + length[w[match]]
+    begin = np.maximum(begin, np.concatenate([[0], np.maximum.accumulate(end)[:-1]])[:len(end)])
+    new, nth = _spread(np.maximum(end - begin, 0))
+    ends = np.concatenate([[0], np.cumsum(np.bincount(group[new], minlength=len(pairs)))])
     return pa.table({
-        "doc_id": pa.array([doc_ids[p // len(names)] for p in ids], pa.int64()),
-        "item_id": pa.array([names[p % len(names)] for p in ids], pa.string()),
-        "hit": pa.array([hit for hit, _ in ids.values()], pa.list_(pa.int32())),
-        "near": pa.array([near for _, near in ids.values()], pa.int32()),
+        "doc_id": docs["doc_id"].combine_chunks().take(pa.array(pairs // len(query.names))),
+        "item_id": pa.array(query.names, pa.string()).take(pa.array(pairs % len(query.names))),
+        "hit": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(begin[new] + nth - group[new] * span, pa.int32())),
+        "near": pa.array(near, pa.int32()),
     })
 
 
 def _searcher(query: Broadcast, slop: int) -> Callable:
     """The search of one segment for the windows held by ``query``."""
-    return lambda postings: _search(postings, *query.value, slop)
+    return lambda postings: _search(postings, query.value, slop)
 
 
 def passage_matches(index: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = SLOP,
@@ -146,7 +171,7 @@ def passage_matches(index: DataFrame, benchmark: DataFrame, window: int = WINDOW
     """Exact and near occurrences of benchmark items in an index.
 
     Returns doc_id, item_id (as text), hit (places covered by exact windows,
-    counted within the segment) and near (windows whose words all stand within
+    counted within the segment) and near (distinct windows whose words all stand within
     ``slop`` places of where they belong, without being exact). The benchmark
     is searched in blocks of bounded size, each against the whole index.
     """
@@ -157,14 +182,13 @@ def passage_matches(index: DataFrame, benchmark: DataFrame, window: int = WINDOW
     found = spark.createDataFrame([], _MATCHES)
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        windows, length, item = _windows(table, window)
-        names = table["item_id"].to_pylist()
-        if not len(windows):
+        windows = _windows(table, window)
+        if not len(windows.terms):
             continue
-        wanted = pa.table({"term": pa.array(np.unique(windows).view(np.int64))})
+        wanted = pa.table({"term": pa.array(np.unique(windows.terms).view(np.int64))})
         lists = index.join(spark.createDataFrame(wanted), "term", "left_semi").select("segment", "term", "doc_id", "positions")
         docs = index.where("term is null").select("segment", "term", "doc_id", "positions")
-        search = _searcher(spark.sparkContext.broadcast((windows, length, item, names)), slop)
+        search = _searcher(spark.sparkContext.broadcast(windows), slop)
         found = found.unionByName(lists.unionByName(docs).groupBy("segment").applyInArrow(search, _MATCHES))
     return found
 

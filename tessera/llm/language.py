@@ -61,6 +61,11 @@ def _count(languages: list[str]):
     return run
 
 
+def main_language(label: Column) -> Column:
+    """The language of a label without its region or script: ``en`` for ``en``, ``EN`` and ``en-US``; null if it has another form."""
+    return F.nullif(F.regexp_extract(F.lower(F.trim(label)), "^([a-z]{2,8})([-_].*)?$", 1), F.lit(""))
+
+
 def _sample(known: DataFrame, languages: DataFrame, documents: int) -> DataFrame:
     """The first ``documents`` of each language by a hash of doc_id: doc_id and lang.
 
@@ -79,10 +84,11 @@ def fit_text_model(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
     """Languages and, for each, log likelihood ratios of letter trigrams against text of no language, and its share of the labelled rows.
 
     ``labelled`` has doc_id, text and lang. Every language that a row with
-    letters declares is in the model, however rare. Of each, at most
-    ``documents`` are used, chosen by a hash of doc_id.
+    letters declares is in the model, however rare; regions and scripts of one
+    language are not told apart, and labels that cannot be a language's are left
+    out. Of each, at most ``documents`` are used, chosen by a hash of doc_id.
     """
-    known = labelled.where("doc_id is not null and lang is not null").where(F.col("text").rlike("[A-Za-z\\x{80}-\\x{10ffff}]"))
+    known = labelled.withColumn("lang", main_language(F.col("lang"))).where("doc_id is not null and lang is not null").where(F.col("text").rlike("[A-Za-z\\x{80}-\\x{10ffff}]"))
     found = stored(known.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("doc_id").alias("ids"), F.min(F.xxhash64("doc_id")).alias("first")), "languages")
     sizes = dict(sorted((r["lang"], r["n"]) for r in found.collect()))
     languages = list(sizes)
@@ -136,6 +142,7 @@ def identify_language(documents: DataFrame, declared: str = "lang", address: str
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text", F.col(declared).cast("string").alias("declared"), F.lower(F.col(address)).alias("host"))
+    texts = texts.withColumn("declared", F.coalesce(main_language(F.col("declared")), "declared"))
     texts = texts.withColumn("suffix", F.when(F.col("host").contains("."), F.substring_index("host", ".", -1)))
     languages, model, common = fit_text_model(training if training is not None else texts.withColumnRenamed("declared", "lang"))
     scored = texts.mapInArrow(_likelihoods(spark.sparkContext.broadcast(model)),

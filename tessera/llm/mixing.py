@@ -50,7 +50,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_pas
 
 
 def _position(share: Column, start: Column, end: Column) -> Column:
-    """When a source's rate goes linearly from start to end, the part of training at which it has given ``share`` of its words."""
+    """When a source's rate goes linearly from start to end, the time from 0 to 1 at which it has given ``share`` of its words."""
     total = (start + end) / 2
     ramp = end - start
     return F.when(ramp == 0, share).otherwise((F.sqrt(start * start + 2 * ramp * total * share) - start) / F.when(ramp != 0, ramp))
@@ -63,9 +63,10 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, ramps:
     Returns doc_id, size, source_size, target, taken and positions, sorted by
     the first position. A source's documents follow each other in a fixed
     shuffled order and start again until the source's target is met; the last
-    document is used in part. ``positions`` holds, for each use, the point of
-    training from 0 to 1 at which the source's weight schedule has asked for
-    the words before it; unused documents have none and come last.
+    document is used in part. ``positions`` holds, for each use, the share of all
+    training words that the schedules of all sources ask for until this source's
+    schedule has asked for the words before it; unused documents have none and
+    come last. So any stretch of positions holds its share of the words.
 
     Null or blank texts have size 0 and are never taken. Null sources are one
     source, last by name. An empty table gives an empty result.
@@ -74,17 +75,21 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, ramps:
     sizes = stored(documents.select("doc_id", "source", words.alias("size")), "sizes")
     placed = running(sizes.withColumn("shuffled", F.xxhash64("doc_id")), ["source"], ["shuffled", "doc_id"], {"upto": (F.sum, "size")})
     targets = source_targets(sizes, weights, max_passes).withColumnRenamed("source", "_source")
-    joined = placed.join(targets, F.col("source").eqNullSafe(F.col("_source")))
+    start, end = (_pick(tuple(r[i] for r in ramps), F.col("place")) for i in (0, 1))
+    # All sources together ask for words at a rate that is linear in time, too.
+    demand = targets.agg(F.sum(F.col("target") * 2 * start / (start + end)).alias("first_rate"), F.sum("target").alias("all_words"))
+    joined = placed.join(targets, F.col("source").eqNullSafe(F.col("_source"))).crossJoin(F.broadcast(demand))
     before = F.col("upto") - F.col("size")
     wanted = F.round("target").cast("long")
 
     def used(k: Column) -> Column:
         return F.greatest(F.lit(0), F.least(F.col("size"), wanted - k * F.col("source_size") - before))
 
-    passes = F.array(*(F.struct(used(F.lit(k)).alias("words"), _position(
-        (before + k * F.col("source_size")) / F.greatest(wanted, F.lit(1)),
-        _pick(tuple(r[0] for r in ramps), F.col("place")), _pick(tuple(r[1] for r in ramps), F.col("place"))).alias("position"))
-        for k in range(max_passes)))
+    def position(k: int) -> Column:
+        time = _position((before + k * F.col("source_size")) / F.greatest(wanted, F.lit(1)), start, end)
+        return F.try_divide(F.col("first_rate") * time + (F.col("all_words") - F.col("first_rate")) * time * time, F.col("all_words"))
+
+    passes = F.array(*(F.struct(used(F.lit(k)).alias("words"), position(k).alias("position")) for k in range(max_passes)))
     uses = joined.withColumn("uses", F.filter(passes, lambda use: use["words"] > 0))
     return (uses.select("doc_id", "size", "source_size", "target",
                         F.aggregate("uses", F.lit(0).cast("long"), lambda total, use: total + use["words"]).alias("taken"),

@@ -58,7 +58,7 @@ def fit_lists(sample: np.ndarray, lists: int, links: int = 24) -> Lists:
         centred = sample[rows] - sample[rows].mean(0)
         order = np.argsort(centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1], kind="stable")
         groups += [rows[order[:len(rows) // 2]], rows[order[len(rows) // 2:]]]
-    centroids = np.stack([sample[g].mean(0) for g in groups]).astype(np.float32)
+    centroids = np.stack([sample[g].mean(0) for g in groups])
     near = np.concatenate([np.argsort(_squares(centroids[i:i + 512], centroids), axis=1, kind="stable")[:, :links + 1] for i in range(0, len(centroids), 512)])
     entries = np.unique(np.linspace(0, len(centroids) - 1, int(np.sqrt(len(centroids))) + 1).astype(int))
     far = np.random.default_rng(0).integers(0, len(centroids), (len(centroids), 4))
@@ -120,7 +120,7 @@ def _assign(lists: Broadcast, most: int, ratio: float, spread: bool, least: int
         for batch in batches:
             for at in range(0, batch.num_rows, step):
                 part = batch.slice(at, step)
-                found, far = nearest_lists(_matrix(part["vector"]).astype(np.float32), index, most)
+                found, far = nearest_lists(_matrix(part["vector"]).astype(np.float64), index, most)
                 keep = far <= ratio * far[:, :1] + 1e-9
                 keep[:, :least] = True
                 keep &= np.isfinite(far)

@@ -22,13 +22,15 @@ LEAF_CHARS = 512
 # No pre-token reaches from text into following white space, so a text can be
 # cut there: both sides have the tokens that they have together.
 _CUT = re.compile(r"(?<=\S)(?=[ \n\t])")
+# Runs of white space that are encoded on their own: the search for pre-tokens recurses once for each of their characters.
+_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 _TREE = "leaves int, chars array<int>, tokens array<int>"
 
 
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """A tokenizer from the lines of a rank file: base64 of a token, then its number."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
 
 
 class TokenTree:
@@ -96,14 +98,23 @@ class TokenTree:
         return text[:begin] + region + text[to:], len(region)
 
 
-def _counter(ranks: Broadcast) -> Callable[[str], int]:
-    encode = encoding(ranks.value).encode_ordinary
-    return lambda text: len(encode(text))
+def token_counter(ranks: bytes) -> Callable[[str], int]:
+    """Counts the tokens of a text, which may hold white space of any length."""
+    encode, encode_blanks = encoding(ranks).encode_ordinary, encoding(ranks, r"\s+").encode_ordinary
+
+    def count(text: str) -> int:
+        total = at = 0
+        for run in _BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last blank belongs to what follows
+            total += len(encode(text[at:run.start()])) + len(encode_blanks(text[run.start():end]))
+            at = end
+        return total + len(encode(text[at:]))
+    return count
 
 
 def _build(ranks: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _counter(ranks)
+        count = token_counter(ranks.value)
         for part in text_slices(batches, "text", 2_000_000):
             trees = [TokenTree.of(t or "", count) for t in part["text"].to_pylist()]
             kind = pa.struct([("leaves", pa.int32()), ("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
@@ -115,8 +126,10 @@ def count_tokens(documents: DataFrame, ranks: bytes) -> DataFrame:
     """Add a ``tree`` of token counts to each row, and their sum ``n_tokens``.
 
     ``ranks`` is the content of a tokenizer's rank file. Null and empty texts
-    have no tokens. Lone surrogates do not occur in text columns.
+    have no tokens. Lone surrogates do not occur in text columns. Columns of
+    these two names that the table has already are replaced.
     """
+    documents = documents.drop("tree", "n_tokens")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     built = documents.mapInArrow(_build(documents.sparkSession.sparkContext.broadcast(ranks)), f"{fields}, tree struct<{_TREE.replace(' ', ':').replace(',:', ',')}>")
     return built.withColumn("n_tokens", F.get("tree.tokens", F.lit(1)).cast("long"))
@@ -124,7 +137,7 @@ def count_tokens(documents: DataFrame, ranks: bytes) -> DataFrame:
 
 def _edit(ranks: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _counter(ranks)
+        count = token_counter(ranks.value)
         for part in text_slices(batches, "text", 2_000_000):
             texts, trees, again = [], [], []
             for text, tree, edits in zip(part["text"].to_pylist(), part["tree"].to_pylist(), part["edits"].to_pylist()):
@@ -150,7 +163,7 @@ def apply_edits(counted: DataFrame, ranks: bytes) -> DataFrame:
     many characters that were is in ``n_encoded``. Null edits change nothing,
     a null replacement deletes.
     """
-    rows = counted.drop("n_tokens")
+    rows = counted.drop("n_tokens", "n_encoded")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "edits")
     return (rows.mapInArrow(_edit(counted.sparkSession.sparkContext.broadcast(ranks)), f"{fields}, n_encoded long")
             .withColumn("n_tokens", F.get("tree.tokens", F.lit(1)).cast("long")))
