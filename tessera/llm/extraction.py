@@ -6,13 +6,14 @@ import math
 import re
 from collections import Counter, deque
 from collections.abc import Iterator, Set
-from itertools import groupby
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.html import Block, text_blocks
+from tessera.llm.html import ROOT, Block, Element, text_blocks
 from tessera.llm.tables import text_slices
 from tessera.sources.files import read_table
 
@@ -40,58 +41,142 @@ _PURPOSE, _REPLIES, _HEAD = _purpose(f"{_WORDS} {_REPLY_WORDS}"), _purpose(_REPL
 _LISTED = {"ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
 
-#: Weights of the evidence for article text (above 0) and against it.
-IN_ARTICLE, IN_FURNITURE, LINKS, LENGTH, SENTENCE, START = 4.0, -9.0, -4.0, 0.5, 0.7, -2.0
+#: Elements whose short texts belong to an article as much as its paragraphs.
+_HEADINGS, _SET_APART = {"h1", "h2", "h3", "h4", "h5", "h6"}, {"blockquote", "pre", "figcaption", "caption", "dt", "dd"}
+
+#: What the classifier looks at in a block, and how much each speaks for article text before any page is seen.
+EVIDENCE = {"any": -1.0, "length": 0.3, "company": 0.4, "sentence": 0.5, "heading": 0.5, "set_apart": 0.5, "linked": -5.0, "furniture": -30.0}
+#: What an article element around a block adds, and what it takes from blocks outside if it holds most of the page's text.
+IN_ARTICLE, OUTSIDE = 8.0, -3.0
 #: What it costs to part neighbours, and neighbours within one element.
 ADJACENT, SIBLING = 0.3, 0.6
+#: Pages that the classifier is fitted on, blocks of each, and blocks in all, at most.
+TRAINING_PAGES, PAGE_BLOCKS, TRAINING_BLOCKS = 2_000, 40, 80_000
+#: All blocks it is fitted on count as so many, at most, against the weights in EVIDENCE.
+TRAINING_WEIGHT = 200.0
+
 
+def page_elements(blocks: list[Block]) -> list[Element]:
+    """All elements around the blocks, each after its parent."""
+    found = {0: ROOT}
+    for block in blocks:
+        element = block.element
+        while element.number not in found:
+            found[element.number] = element
+            element = element.parent
+    return [found[n] for n in sorted(found)]
 
-def article_wrappers(blocks: list[Block]) -> set[int]:
-    """Numbers of the elements that hold the article, whatever their class, id and role say.
+
+def article_wrappers(blocks: list[Block], elements: list[Element]) -> tuple[set[int], bool]:
+    """Numbers of the elements that hold the article, whatever their class, id and role say, and whether the page marks its article.
 
     These are main, articles that are not replies or within another article,
     and all elements around main or the longest article. Others count if they
     hold most of the unlinked text of the article they are in, or of a page
     without one; replies do not, however many there are.
     """
-    size: Counter[int] = Counter()
-    around: dict[int, tuple[tuple[int, str, str], ...]] = {}
+    aside, size, holds = {0: False}, Counter(), {0}
+    for e in elements[1:]:
+        aside[e.number] = aside[e.parent.number] or (e.name in _FURNITURE and e.name != "form")
     for block in blocks:
-        if any(name in _FURNITURE and name != "form" for _, name, _ in block.path):
-            continue
-        for depth, (number, _, _) in enumerate(block.path):
-            size[number] += len(block.text) - block.linked
-            if number not in around:
-                around[number] = block.path[:depth + 1]
-        size[0] += len(block.text) - block.linked
-    mains = [n for n, path in around.items() if path[-1][1] == "main"]
-    articles = [n for n, path in around.items() if path[-1][1] == "article" and all(name != "article" for _, name, _ in path[:-1])
-                and (2 * size[n] > size[0] or not _REPLIES.search(path[-1][2]))]
-    central = [n for n in articles if not mains or any(name == "main" for _, name, _ in around[n])]
-    anchors = {*mains, *sorted(central, key=lambda n: -size[n])[:1]}
-    found = {*articles, *(number for n in anchors for number, _, _ in around[n])}
-    for n, path in around.items():
-        within = next((number for number, _, _ in reversed(path) if number in anchors), 0)
-        if (within or not anchors) and 2 * size[n] > size[within] and not _REPLIES.search(path[-1][2]):
-            found.add(n)
+        if not aside[block.element.number]:
+            size[block.element.number] += len(block.text) - block.linked
+            holds.add(block.element.number)
+    for e in reversed(elements[1:]):
+        size[e.parent.number] += size[e.number]
+        if e.number in holds:
+            holds.add(e.parent.number)
+    held = [e for e in elements[1:] if e.number in holds]
+    around: dict[int, frozenset[str]] = {0: frozenset()}  # which of article and main stand around an element
+    for e in held:
+        above = around[e.parent.number]
+        around[e.number] = above | {e.parent.name} if e.parent.name in _ARTICLE else above
+    replies = {e.number for e in held if _REPLIES.search(e.attributes)}
+    mains = [e for e in held if e.name == "main"]
+    articles = [e for e in held if e.name == "article" and "article" not in around[e.number] and (2 * size[e.number] > size[0] or e.number not in replies)]
+    central = [e for e in articles if not mains or "main" in around[e.number]]
+    anchors = [*mains, *sorted(central, key=lambda e: -size[e.number])[:1]]
+    found: set[int] = set()
+    for e in anchors:
+        while e is not None and e.number not in found:
+            found.add(e.number)
+            e = e.parent
+    found.update(e.number for e in articles)
+    anchored = {e.number for e in anchors}
+    within = {0: 0}
+    for e in held:
+        within[e.number] = e.number if e.number in anchored else within[e.parent.number]
+        if (within[e.number] or not anchors) and 2 * size[e.number] > size[within[e.number]] and e.number not in replies:
+            found.add(e.number)
+    return found, 2 * max((size[e.number] for e in anchors), default=0) > size[0]
+
+
+class Place(NamedTuple):
+    """What the elements around a block say about it."""
+
+    furniture: bool = False
+    in_article: bool = False
+    outer: int = 0  # the element that the block stands in; for an item or cell, the one around the whole list or table
+
+
+def places(elements: list[Element], wrappers: Set[int]) -> dict[int, Place]:
+    """The place of text in each element; ``wrappers`` are no evidence against it."""
+    found = {0: Place()}
+    for e in elements[1:]:
+        above, wraps = found[e.parent.number], e.number in wrappers
+        inside, furniture = above.in_article or e.name in _ARTICLE, above.furniture
+        if e.name not in _ARTICLE and not wraps:
+            furniture |= e.name in _FURNITURE or (e.name == "header" and not inside)
+        if e.attributes and e.name not in ("html", "body") and not furniture:
+            purpose = not wraps and (_PURPOSE.search(e.attributes) or (not inside and _HEAD.search(e.attributes)))
+            furniture = bool(purpose or _HIDDEN.search(e.attributes))
+        listed = e.parent.name in _LISTED and (e.name in _LISTED or e.name == "p")
+        found[e.number] = Place(furniture, inside, above.outer if listed else e.parent.number)
     return found
 
 
-def content_score(block: Block, wrappers: Set[int] = frozenset()) -> float:
-    """How much more likely a block is article text than not, as a logarithm; ``wrappers`` are no evidence against it."""
-    score = START + LENGTH * math.log(len(block.text)) + LINKS * min(1.0, block.linked / len(block.text))
-    score += SENTENCE * (block.text[-1] in ".!?…:;\"'”»)")
-    inside = False
-    for number, name, attributes in block.path:
-        if name in _ARTICLE:
-            inside = True
-        elif number not in wrappers and (name in _FURNITURE or (name == "header" and not inside)):
-            score += IN_FURNITURE
-        if attributes and name not in ("html", "body"):
-            purpose = number not in wrappers and (_PURPOSE.search(attributes) or (not inside and _HEAD.search(attributes)))
-            if purpose or _HIDDEN.search(attributes):
-                score += IN_FURNITURE
-    return score + IN_ARTICLE * inside
+def block_evidence(blocks: list[Block], around: dict[int, Place]) -> np.ndarray:
+    """A row for each block with the values that EVIDENCE names.
+
+    ``company`` is the unlinked text that stands in the same element, so that a
+    heading, caption or item is not judged by its own length alone. Article
+    and main have no part in it: they tell the classifier what is right.
+    """
+    company: Counter[int] = Counter()
+    for b in blocks:
+        company[around[b.element.number].outer] += 0 if around[b.element.number].furniture else len(b.text) - b.linked
+    return np.array([(
+        1.0, math.log(len(b.text)), math.log1p(company[around[b.element.number].outer]), b.text[-1] in ".!?…:;\"'”»)", b.element.name in _HEADINGS,
+        b.element.name in _SET_APART or (b.element.parent is not None and b.element.parent.name in _SET_APART),
+        min(1.0, b.linked / len(b.text)), around[b.element.number].furniture) for b in blocks], float).reshape(len(blocks), len(EVIDENCE))
+
+
+def fit_weights(evidence: np.ndarray, in_article: np.ndarray) -> np.ndarray:
+    """Logistic regression that starts from the weights in EVIDENCE and leaves them only as far as the blocks ask for.
+
+    Both kinds of block count alike in all. With blocks of one kind, or none, the weights stay.
+    """
+    known = weights = np.array(list(EVIDENCE.values()))
+    counts = np.bincount(in_article.astype(int), minlength=2)
+    if not counts.all():
+        return known
+    share = min(TRAINING_WEIGHT, len(in_article)) / 2 / counts[in_article.astype(int)]
+    sign = np.where(in_article, 1.0, -1.0)
+
+    def cost(at: np.ndarray) -> float:
+        return share @ np.logaddexp(0, -sign * (evidence @ at)) + ((at - known) ** 2).sum() / 2
+
+    for _ in range(100):
+        chance = np.exp(-np.logaddexp(0, -(evidence @ weights)))
+        slope = evidence.T @ (share * (chance - in_article)) + weights - known
+        bend = (evidence * (share * chance * (1 - chance))[:, None]).T @ evidence + np.eye(len(known))
+        step = np.linalg.solve(bend, slope)
+        while cost(weights - step) > cost(weights) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        weights = weights - step
+        if np.abs(step).max() < 1e-9:
+            break
+    return weights
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -153,73 +238,72 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
                 at[node] += 1
 
 
-def _parents(block: Block) -> list[int]:
-    """The elements in which a block has neighbours: its parent and, for an item or cell, all up to the one that the list or table stands in."""
-    at = len(block.path) - 1
-    if at > 0 and block.path[at][1] == "p" and block.path[at - 1][1] in ("li", "dd"):
-        at -= 1
-    found = [block.path[at - 1][0] if at > 0 else 0]
-    while at > 0 and block.path[at][1] in _LISTED and block.path[at - 1][1] in _LISTED:
-        at -= 1
-        found.append(block.path[at - 1][0] if at > 0 else 0)
-    return found
-
-
-def share_evidence(blocks: list[Block], scores: list[float], parents: list[list[int]]) -> None:
-    """Judge short items and cells in a row by their text together: that each is short says nothing against a list.
-
-    Items that are mostly links are judged one by one, as menus are lists too.
-    """
-    def own(length: int) -> float:
-        return START + LENGTH * math.log(length)
-
-    def run(i: int) -> int | None:
-        short = len(parents[i]) > 1 and 2 * blocks[i].linked < len(blocks[i].text) and own(len(blocks[i].text)) < 0
-        return parents[i][-2] if short else None
-
-    for outer, items in groupby(range(len(blocks)), run):
-        if outer is not None:
-            members = list(items)
-            together = own(sum(len(blocks[i].text) for i in members)) / len(members)
-            for i in members:
-                scores[i] += max(0.0, together - own(len(blocks[i].text)))
-
-
-def main_text(html: str) -> str:
+def main_text(html: str, weights: np.ndarray | None = None) -> str:
     """The article of a page: its blocks in order, one per line."""
     blocks = text_blocks(html)
-    parents = [_parents(b) for b in blocks]
-    edges, child, last = [], {}, {}
-    for i, around in enumerate(parents):
+    elements = page_elements(blocks)
+    wrappers, marked = article_wrappers(blocks, elements)
+    around = places(elements, wrappers)
+    scores = block_evidence(blocks, around) @ (np.array(list(EVIDENCE.values())) if weights is None else weights)
+    edges: list[tuple[int, int, float]] = []
+    last: dict[int, int] = {}
+    for i, block in enumerate(blocks):
+        place = around[block.element.number]
+        scores[i] += IN_ARTICLE if place.in_article else OUTSIDE if marked else 0.0
         if i:
             edges.append((i - 1, i, ADJACENT))
-        near = {last[n] for n in around if n in last} | {child.get(around[0], i)}
-        edges.extend((j, i, SIBLING) for j in sorted(near - {i}))
-        last.update(dict.fromkeys(around, i))
-        child[around[0]] = i
-    wrappers = article_wrappers(blocks)
-    scores = [content_score(b, wrappers) for b in blocks]
-    share_evidence(blocks, scores, parents)
-    kept = minimum_cut(scores, edges)
+        within = {block.element.parent.number if block.element.parent else 0, place.outer}
+        edges.extend((j, i, SIBLING) for j in sorted({last[n] for n in within if n in last}))
+        last.update(dict.fromkeys(within, i))
+    kept = minimum_cut(scores.tolist(), edges)
     return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Evidence of blocks, evenly spaced over each page, and whether they are in the page's article."""
     for part in text_slices(batches, "html", 4_000_000):
-        texts = pa.array([main_text(h) if h else "" for h in part["html"].to_pylist()], pa.string())
-        yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], texts], names=["page_id", "url", "text"])
+        for html in part["html"].to_pylist():
+            blocks = text_blocks(html)
+            elements = page_elements(blocks)
+            wrappers, marked = article_wrappers(blocks, elements)
+            if not marked:
+                continue
+            around = places(elements, wrappers)
+            chosen = np.unique(np.linspace(0, len(blocks) - 1, min(len(blocks), PAGE_BLOCKS)).astype(int))
+            labels = [around[blocks[i].element.number].in_article and not around[blocks[i].element.number].furniture for i in chosen]
+            rows = pa.array(block_evidence(blocks, around)[chosen].tolist(), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([rows, pa.array(labels, pa.bool_())], names=["evidence", "in_article"])
+
+
+def fit_from_pages(pages: DataFrame) -> np.ndarray:
+    """Weights of the evidence, fitted on a bounded sample of the pages that mark their article."""
+    marked = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
+    share = min(1.0, TRAINING_PAGES / max(1, pages.count()))
+    sample = marked.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = sample.mapInArrow(_labelled, "evidence array<double>, in_article boolean").limit(TRAINING_BLOCKS).toArrow()
+    evidence = rows["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, len(EVIDENCE))
+    return fit_weights(evidence, rows["in_article"].to_numpy())
+
+
+def _extract(weights: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "html", 4_000_000):
+            texts = pa.array([main_text(h, weights) if h else "" for h in part["html"].to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], texts], names=["page_id", "url", "text"])
+    return run
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """The main text of each page: page_id, url, text, n_chars.
 
-    Every block of text gets a score from its own text and the elements around
-    it. Scores are capacities of a flow network, in which neighbouring blocks
+    A classifier scores every block of text by its length, links, element and
+    surroundings. It is fitted on up to TRAINING_PAGES pages that mark their
+    article, so that others are judged alike. Scores are capacities of a flow network, in which neighbouring blocks
     and blocks of one element are connected, lists and tables also with what
     stands around them; the minimum cut parts article and surroundings, so a
     doubtful block goes with those around it. Null, empty and textless pages have an empty text.
     """
-    return pages.select("page_id", "url", "html").mapInArrow(_extract, "page_id long, url string, text string").withColumn(
+    return pages.select("page_id", "url", "html").mapInArrow(_extract(fit_from_pages(pages)), "page_id long, url string, text string").withColumn(
         "n_chars", F.length("text").cast("long"))
 
 

@@ -4,11 +4,13 @@ import gzip
 import itertools
 import random
 import re
+import time
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tessera.llm.extraction import extract_articles, main_text, minimum_cut
+from tessera.llm.extraction import EVIDENCE, extract_articles, fit_weights, main_text, minimum_cut
 from tessera.llm.html import text_blocks
 from tessera.llm.neighbours import nearest_neighbours
 from tessera.llm.warc import derive_records, derived_records, digest, write_warc
@@ -50,6 +52,46 @@ def test_short_items_and_cells_stay_with_the_paragraphs_around_them():
             assert [w for w in found if w in words] == items and len(found) == 2 + n * (2 if "<td>" in part else 1)
 
 
+def test_headings_quotations_code_captions_and_links_stay_in_the_text():
+    long = "<p>" + "A sentence of the article that goes on for a while. " * 6 + "</p>"
+    parts = ["<h2>Title</h2>", "<blockquote>So be it</blockquote>", "<pre>x = 1</pre>", "<figure><img src=a><figcaption>A cat</figcaption></figure>"]
+    links = "<ul>" + "".join(f"<li><a href=/{n}>Source {n}</a></li>" for n in range(8)) + "</ul>"
+    menu = "<nav><a href=/>Home</a></nav><ul><li><a href=/a>Shop</a><li><a href=/b>About</a></ul>"
+    body = "".join(long + part for part in parts) + long
+    for around in ("article", "main", "div", "section"):
+        found = main_text(f"{menu}<{around}>{body}</{around}><footer>us</footer>").split("\n")
+        assert found[1::2] == ["Title", "So be it", "x = 1", "A cat"] and len(found) == 9
+    assert main_text(f"{menu}<article>{body}{links}</article>").split("\n")[9:] == [f"Source {n}" for n in range(8)]
+    short = "<p>It rains.</p><p>Yes</p><p><a href=/x>more</a></p>" * 10
+    assert main_text(f"{menu}<div>{short}</div>").count("It rains.\nYes") == 10
+
+
+def test_article_of_pages_that_do_not_mark_it(spark, sf):
+    """The article element is taken off every other page: these are judged by what the rest show."""
+    pages = spark.read.parquet(f"{sf}/pages.parquet").select("page_id", "url", "html")
+    whole = {r.page_id: r.text for r in extract_articles(pages).collect()}
+    bare = F.when(F.col("page_id") % 2 == 0, F.regexp_replace("html", "(?i)(</?)article", "$1div")).otherwise(F.col("html"))
+    found = {r.page_id: r.text for r in extract_articles(pages.withColumn("html", bare)).where("page_id % 2 = 0").collect()}
+    assert sum(text == whole[page] for page, text in found.items()) >= 0.98 * len(found)
+
+
+def test_weights_follow_labelled_blocks():
+    rng = np.random.default_rng(1)
+    evidence = np.column_stack([np.ones(4_000), rng.normal(size=(4_000, len(EVIDENCE) - 1))])
+    labels = evidence[:, 2] + rng.normal(size=4_000) / 4 > 0
+    fitted = fit_weights(evidence[:2_000], labels[:2_000])
+    assert ((evidence[2_000:] @ fitted > 0) == labels[2_000:]).mean() > 0.85
+    assert list(fit_weights(evidence[:0], labels[:0])) == list(fit_weights(evidence, np.ones(4_000, bool))) == list(EVIDENCE.values())
+
+
+def test_broken_pages_take_linear_time():
+    for piece in ("<a ", "<div>text ", "<ul><li>text ", "<script></script", "<!-- ", "</b></p>x", "<ul>"):
+        started = time.monotonic()
+        main_text(piece * 20_000)
+        assert time.monotonic() - started < 10
+    assert [b.text for b in text_blocks("<p>One<!-- no > no")] == ["One"] and [b.text for b in text_blocks("<p>One > two<!-- no")] == ["One > two"]
+
+
 def test_self_closed_drawings_hide_nothing():
     def shown(html):
         return [b.text for b in text_blocks(html)]
