@@ -8,6 +8,19 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from tessera.session import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table of any size to the shared folder and read it back.
+
+    The result no longer depends on how it was made, so a lost executor
+    costs a re-read and later jobs do not repeat the work.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 @contextmanager
 def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import MEDALS, medal_label
 from tessera.operators.cleaning import athlete_bio_rejections, clean_athlete_bio, clean_measures
-from tessera.operators.reuse import cached
+from tessera.operators.reuse import stored
 from tessera.session import new_work_dir
 from tessera.sources.files import parquet_overwrite, read_table
 
@@ -146,9 +146,9 @@ def bio_quarantine(bio: DataFrame) -> DataFrame:
 
 def split_bio(bio: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write clean profiles and rejected ones to two tables beside each other; repeats are removed once for both."""
-    with cached(bio.distinct()) as profiles:
-        parquet_overwrite(clean_measures(profiles), clean_path)
-        parquet_overwrite(athlete_bio_rejections(profiles), quarantine_path)
+    profiles = stored(bio.distinct(), "profiles")
+    parquet_overwrite(clean_measures(profiles), clean_path)
+    parquet_overwrite(athlete_bio_rejections(profiles), quarantine_path)
 
 
 # ---------------------------------------------------------------- jobs

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.reuse import stored
 from tessera.plans.athletes import enrich_results
 from tessera.sources.files import read_table
 
@@ -74,8 +75,11 @@ def medal_features(results: DataFrame, bio: DataFrame) -> DataFrame:
 
 def medal_chance_model(results: DataFrame, bio: DataFrame, reg_param: float = 0.01,
                        max_iter: int = 50) -> DataFrame:
-    """Train on the training rows; return every row with its medal probability."""
-    rows = medal_features(results, bio).na.fill(0.0, ["is_female", "is_team"])
+    """Train on the training rows; return every row with its medal probability.
+
+    The features are written once; indexing, training and scoring read them.
+    """
+    rows = stored(medal_features(results, bio).na.fill(0.0, ["is_female", "is_team"]), "medal-features")
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="sport", outputCol="sport_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["sport_ix"], outputCols=["sport_vec"], handleInvalid="keep"),

@@ -21,7 +21,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from tessera.operators.aggregates import profile, top_k
 from tessera.operators.cleaning import require_not_null
-from tessera.session import new_work_dir
+from tessera.operators.reuse import stored
 from tessera.sources.files import csv_scan, read_table
 
 PRICE_TYPE = "decimal(18,6)"
@@ -312,18 +312,19 @@ def shop_report(spark: SparkSession, landing_dir: str, ages=COHORT_AGES, k: int
                 report: Callable[[str], None] = print) -> DataFrame:
     """The whole shop job over landed CSV files ``users.csv``, ``purchases.csv``, ``products.csv``.
 
-    Reads each file with a header and inferred types, reports schemas,
+    Reads each file with a header and inferred types and keeps it as Parquet, reports schemas,
     summary statistics and row counts before and after cleaning, shows the
     category totals, cohort totals and shares, and returns the top ``k``
     categories by the cohort's share. Reports go to ``report``; each is a
     small aggregate, nothing row-level reaches the driver.
 
-    The purchases are read once for all four answers: the shares (one row
+    Each file's text is read once to find its types and once for its values.
+    The shares (one row
     per category) are written to the shared folder, and the totals, cohort
     totals and top ``k`` are read from that table. Since user ids are
     unique, its totals equal those of ``category_spend`` and ``cohort_spend``.
     """
-    tables = {t: csv_scan(spark, f"{landing_dir.rstrip('/')}/{t}.csv") for t in SHOP_TABLES}
+    tables = {t: stored(csv_scan(spark, f"{landing_dir.rstrip('/')}/{t}.csv"), f"shop-{t}") for t in SHOP_TABLES}
     for name, df in tables.items():
         report(f"{name} schema: {df.schema.simpleString()}")
         numeric = [f.name for f in df.schema.fields
@@ -331,9 +332,7 @@ def shop_report(spark: SparkSession, landing_dir: str, ages=COHORT_AGES, k: int
         report(f"{name} summary:\n{as_text(df.describe(*numeric))}")
     report("rows before and after cleaning:\n" + as_text(cleaning_audit(tables)))
     users, purchases, products = tables["users"], tables["purchases"], tables["products"]
-    saved = new_work_dir(spark, "shop-shares")
-    cohort_share(users, purchases, products, ages).write.parquet(saved)
-    shares = spark.read.parquet(saved)
+    shares = stored(cohort_share(users, purchases, products, ages), "shop-shares")
     cohort_total = F.col(f"total_spent_{ages[0]}_{ages[1]}")
     report("category totals:\n" + as_text(shares.select("category", "total_spent")))
     report("cohort totals:\n" + as_text(shares.where(cohort_total.isNotNull()).select("category", cohort_total)))

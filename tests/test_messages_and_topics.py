@@ -96,11 +96,12 @@ def test_a_stream_keeps_the_place_where_it_first_started(spark, tmp_path):
 
 def test_both_rule_plans_find_the_same(spark):
     facts = spark.range(200).select((F.col("id") % 37).cast("double").alias("x"), (F.col("id") % 11).cast("double").alias("y"))
-    rules = spark.createDataFrame([(1, 5, 9, -999, -999), (2, -999, 3, 2, 4), (3, -999, -999, 7, -999), (4, -999, -999, -999, -999), (5, 9, 5, 1, 2), (6, None, 3, 1, 2)],
+    rules = spark.createDataFrame([(1, 5, 9, -999, -999), (2, -999, 3, 2, 4), (3, -999, -999, 7, -999), (4, -999, -999, -999, -999), (5, 9, 5, 1, 2), (6, None, 3, 1, 2),
+                                   *((n, -999, -999, -999, -999) for n in (7, 8, 9, 9))],
                                   "id int, x0 int, x1 int, y0 int, y1 int")
     measures = [("x", "x0", "x1"), ("y", "y0", "y1")]
-    one, other = (sorted(map(tuple, match_rules(facts, rules, measures, broadcast_limit=n).select("x", "y", "id").collect())) for n in (10, 0))
-    assert one == other and len(one) > 200
+    one, few, none = (sorted(map(tuple, match_rules(facts, rules, measures, broadcast_limit=n).select("x", "y", "id").collect())) for n in (10, 2, 0))
+    assert one == few == none and len(one) > 1_000
 
 
 def test_half_way_means_round_up(spark):
