@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import stored
 from tessera.sources.files import read_table
 
-#: Vectors that the lists' centroids are fitted on, and lists, at most.
+#: Vectors that the lists' centroids are fitted on, and lists whose centroids every task holds, at most.
 TRAINING_VECTORS, MAX_LISTS = 40_000, 8192
-#: Vectors for each list, as far as MAX_LISTS allows.
+#: Vectors for each list. Where that takes more than MAX_LISTS lists, each list is divided.
 LIST_VECTORS = 150
+#: The parts of a divided list are fitted on about so many of its vectors for each part.
+PART_SAMPLE = 20
+#: A vector goes into so many parts of a list at most, by the same ratio as into lists.
+PART_COPIES = 3
 #: A vector goes into so many lists at most, each at most this much farther than its nearest.
 COPIES, COPY_RATIO = 8, 1.2
 #: A list is left out for a vector if a chosen list's centroid is nearer to it than this part of the vector's distance.
@@ -42,8 +46,8 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
 
 
-def fit_lists(sample: np.ndarray, lists: int, links: int = 24) -> Lists:
-    """Centroids of equally large groups of a sample, and their neighbour graph.
+def halved(sample: np.ndarray, lists: int) -> np.ndarray:
+    """Centroids of equally large groups of a sample.
 
     The sample is halved again and again across its widest direction, so
     dense regions get as many more lists as they have more vectors.
@@ -58,7 +62,12 @@ def fit_lists(sample: np.ndarray, lists: int, links: int = 24) -> Lists:
         centred = sample[rows] - sample[rows].mean(0)
         order = np.argsort(centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1], kind="stable")
         groups += [rows[order[:len(rows) // 2]], rows[order[len(rows) // 2:]]]
-    centroids = np.stack([sample[g].mean(0) for g in groups])
+    return np.stack([sample[g].mean(0) for g in groups])
+
+
+def fit_lists(sample: np.ndarray, lists: int, links: int = 24) -> Lists:
+    """Centroids of a sample's groups, and their neighbour graph."""
+    centroids = halved(sample, lists)
     near = np.concatenate([np.argsort(_squares(centroids[i:i + 512], centroids), axis=1, kind="stable")[:, :links + 1] for i in range(0, len(centroids), 512)])
     entries = np.unique(np.linspace(0, len(centroids) - 1, int(np.sqrt(len(centroids))) + 1).astype(int))
     far = np.random.default_rng(0).integers(0, len(centroids), (len(centroids), 4))
@@ -133,6 +142,57 @@ def _assign(lists: Broadcast, most: int, ratio: float, spread: bool, least: int
     return run
 
 
+def _fit_parts(parts: int):
+    """Centroids of the parts of each list, from a sample of its vectors."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, vectors = batch["ids"][i].values, batch["vectors"][i].values
+                sample = vectors.to_numpy().reshape(len(ids), -1).astype(np.float64)
+                centroids = pa.array([halved(sample, parts).ravel()], pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([batch["list"].slice(i, 1), centroids], names=["list", "centroids"])
+    return run
+
+
+def _nearest_parts(most: int, ratio: float, parts: int):
+    """For each vector of a block the nearest parts of the block's list, numbered over all lists, and their distances."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, vectors = batch["ids"][i].values, batch["vectors"][i].values
+                there = vectors.to_numpy().reshape(len(ids), -1).astype(np.float64)
+                centroids = batch["centroids"][i].values.to_numpy().reshape(-1, there.shape[1]) if batch["centroids"][i].is_valid else there[:1]
+                far = np.sqrt(_squares(there, centroids))
+                order = np.argsort(far, axis=1, kind="stable")[:, :most]
+                far = np.take_along_axis(far, order, 1)
+                row, place = np.nonzero(far <= ratio * far[:, :1] + 1e-9)
+                yield pa.RecordBatch.from_arrays([pa.array(batch["list"][i].as_py() * parts + order[row, place]), ids.take(pa.array(row)), pa.array(far[row, place])],
+                                                 names=["list", "vec_id", "far"])
+    return run
+
+
+def divide_lists(postings: DataFrame, probes: DataFrame, vectors: DataFrame, asked: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
+    """Divide every list into parts around centroids of its own; gives postings and probes of parts in place of lists.
+
+    A query looks into the nearest PROBES parts of all its lists. So the
+    vectors it is compared with do not grow with the table, only the centroids.
+    """
+    sizes = postings.groupBy("list").count()
+    drawn = F.pmod(F.xxhash64("vec_id", "list"), F.lit(1 << 30)) * F.col("count") < F.lit(float(PART_SAMPLE * parts)) * (1 << 30)
+    sampled = postings.join(sizes, "list").where(drawn).groupBy("list").agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
+    centroids = stored(sampled.select("list", F.col("rows.vec_id").alias("ids"), F.flatten("rows.vector").alias("vectors"))
+                       .mapInArrow(_fit_parts(parts), "list long, centroids array<double>"), "parts")
+
+    def near(rows: DataFrame, most: int, ratio: float) -> DataFrame:
+        placed = _blocks(rows, "ids", "vectors").join(centroids, "list", "left")
+        return placed.mapInArrow(_nearest_parts(most, ratio, parts), "list long, vec_id long, far double")
+
+    divided = near(postings, PART_COPIES, COPY_RATIO).drop("far").join(vectors, "vec_id")
+    nearest = F.row_number().over(Window.partitionBy("vec_id").orderBy("far", "list"))
+    chosen = near(probes, PROBES, PROBE_RATIO).withColumn("place", nearest).where(F.col("place") <= PROBES).select("list", "vec_id")
+    return stored(divided.select("list", "vec_id", "vector"), "divided"), stored(chosen.join(asked, "vec_id").select("list", "vec_id", "vector"), "chosen")
+
+
 def _blocks(postings: DataFrame, ids: str, vectors: str) -> DataFrame:
     """Rows of up to about BLOCK vectors of one list, however long the list."""
     parts = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
@@ -170,7 +230,7 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, most: int = 10) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, most: int = 10, max_lists: int = MAX_LISTS, list_vectors: int = LIST_VECTORS) -> DataFrame:
     """For each query its nearest vectors by Euclidean distance: query_id, rank, vec_id, score.
 
     Both tables have vec_id and embedding; a vector with the query's own id is
@@ -181,6 +241,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, most: int = 10) -
     in double precision; ties go to the smaller vec_id.
 
     Centroids are fitted on a bounded sample; every vector is in the index.
+    Beyond ``max_lists`` lists of about ``list_vectors`` vectors, lists are divided
+    into parts with centroids of their own, fitted and searched in tasks.
     Lists and queries are compared in blocks of bounded size. Of equal vectors
     only the most + 1 with the smallest ids can be among the nearest, so only
     these are indexed. Null and zero vectors and such with null, infinite or
@@ -197,12 +259,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, most: int = 10) -
     rows = stored(rows, "vectors")
     count = rows.count()
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRAINING_VECTORS).select("vector").toArrow()
-    lists = spark.sparkContext.broadcast(fit_lists(_matrix(sample["vector"].combine_chunks()).astype(np.float64), min(MAX_LISTS, -(-count // LIST_VECTORS))))
+    lists = spark.sparkContext.broadcast(fit_lists(_matrix(sample["vector"].combine_chunks()).astype(np.float64), min(max_lists, -(-count // list_vectors))))
     schema = f"list long, vec_id long, vector {rows.schema['vector'].dataType.simpleString()}"
     postings = stored(rows.mapInArrow(_assign(lists, COPIES, COPY_RATIO, True), schema), "postings")
     asked = queries.where(usable("embedding") & (F.size("embedding") == lengths["length"])).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(rows.schema["vector"].dataType).alias("vector"))
     probes = stored(asked.mapInArrow(_assign(lists, PROBES, PROBE_RATIO, False, LEAST_PROBES), schema), "probes")
+    parts = -(-count // (list_vectors * max_lists))
+    if parts > 1:
+        postings, probes = divide_lists(postings, probes, rows, asked, parts)
     pairs = _blocks(probes, "query_ids", "query_vectors").join(_blocks(postings, "vec_ids", "vectors"), "list")
     found = pairs.select("query_ids", "query_vectors", "vec_ids", "vectors").mapInArrow(_compare(most), "query_id long, vec_id long, score double").distinct()
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))

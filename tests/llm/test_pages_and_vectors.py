@@ -169,6 +169,20 @@ def test_neighbours_against_all_distances(spark):
     assert list(found[found.query_id == 600].vec_id) == list(range(500, 510))
 
 
+def test_divided_lists_find_the_same_neighbours(spark):
+    rng = np.random.default_rng(8)
+    data = (rng.normal(size=(60, 16))[rng.integers(0, 60, 20_000)] * 2 + rng.normal(size=(20_000, 16))).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 200 = 0"), max_lists=100, list_vectors=10).toPandas()
+    exact, hits = data.astype(np.float64), 0
+    for query, own in found.groupby("query_id"):
+        far = np.sqrt(((exact - exact[query]) ** 2).sum(1))
+        far[query] = np.inf
+        assert len(own) == 10 and np.array_equal(own.score, far[own.vec_id])
+        hits += len(set(own.vec_id) & set(np.argsort(far, kind="stable")[:10]))
+    assert hits >= 0.9 * 1_000 and found.query_id.nunique() == 100
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r.rank, r.vec_id) for r in nearest_neighbours(few, few.where("vec_id = 0")).orderBy("rank").collect()] == [(1, 1), (2, 2)]
