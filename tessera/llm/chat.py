@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import running, stored
+from tessera.llm.tables import running
+from tessera.operators.reuse import stored
 from tessera.sources.files import read_table
 
 #: Turns in one rendered part of a conversation.

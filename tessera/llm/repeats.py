@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import freed_shuffles, stored, stored_meanwhile, text_slices
+from tessera.llm.tables import freed_shuffles, stored_meanwhile, text_slices
 from tessera.llm.words import mix
+from tessera.operators.reuse import stored
 from tessera.sources.files import read_table
 
 #: Bytes of a passage that may occur only once.

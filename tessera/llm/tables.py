@@ -11,23 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.reuse import stored
 from tessera.session import new_work_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back.
-
-    The result no longer depends on how it was made, so a lost executor
-    costs a re-read and later jobs do not repeat the work.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @contextmanager
 def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """Like :func:`stored`, for a table that is only read inside the block and deleted after it."""
+    """Like :func:`tessera.operators.reuse.stored`, for a table that is only read inside the block and deleted after it."""
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)

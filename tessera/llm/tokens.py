@@ -125,6 +125,8 @@ def _build(ranks: Broadcast):
 def count_tokens(documents: DataFrame, ranks: bytes) -> DataFrame:
     """Add a ``tree`` of token counts to each row, and their sum ``n_tokens``.
 
+    Keep the result as a table: `apply_edits` starts from its trees, in this run
+    or a later one, and gives a table of the same kind.
     ``ranks`` is the content of a tokenizer's rank file. Null and empty texts
     have no tokens. Lone surrogates do not occur in text columns. Columns of
     these two names that the table has already are replaced.
