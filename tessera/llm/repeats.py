@@ -94,10 +94,16 @@ def _first_buckets(length: int):
             if not len(at):
                 continue
             bucket = least[at]
-            first = np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (text[1:] != text[:-1])]))
+            new = np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (text[1:] != text[:-1])])
+            first = np.flatnonzero(new)
             size = np.diff(np.append(first, len(at)))
-            cuts = -(-size // width)  # A run in text that repeats itself may be long.
-            first = np.repeat(first, cuts) + width * _ranges(np.zeros(len(cuts), np.int64), cuts)
+            # A run that holds a string twice is halved, so that it's not alone in its bucket. There
+            # a place begins with the least identifier and the next place still has the same one.
+            twice = np.searchsorted(first, np.flatnonzero((ids[at[:-1]] == bucket[:-1]) & ~new[1:]), "right") - 1
+            step = np.full(len(first), width)
+            step[twice] = np.minimum(width, -(-size[twice] // 2))
+            cuts = -(-size // step)  # A run in text that repeats itself may be long.
+            first = np.repeat(first, cuts) + np.repeat(step, cuts) * _ranges(np.zeros(len(cuts), np.int64), cuts)
             size = np.diff(np.append(first, len(at)))
             start = at[first]
             refined = mix(whole[start] * _FACTOR + whole[start + size - 1] + size.astype(np.uint64))

@@ -63,6 +63,16 @@ def test_repeats_equal_those_of_all_strings(spark, length):
     assert found == dict(enumerate(cut(texts, length)))
 
 
+@pytest.mark.parametrize("length", [9, 30, 200])
+def test_a_string_may_repeat_within_a_short_passage_of_one_text(spark, length):
+    rng = random.Random(length)
+    periods = ["".join(chr(0x4E00 + 60 * i + k) for k in range(n)) for i, n in enumerate([1, 1, 2, 5, 16, 33, 34])]
+    texts = [(p * length).encode()[:length + extra].decode(errors="ignore") for p, extra in zip(periods, [1, 3, 9, 16, 48, 99, 101])]
+    texts += ["-" * (length + 1), "".join(rng.choices("abcdefgh", k=300)) + "=" * (length + length // 4) + "."]
+    found = {r.doc_id: (bytes(r.kept), [tuple(s) for s in r.removed]) for r in remove_repeats(docs(spark, texts), length).collect()}
+    assert found == dict(enumerate(cut(texts, length))) and found[7] == (b"", [(0, length + 1)])
+
+
 def test_a_passage_is_found_anywhere_in_a_very_long_text(spark):
     rng = random.Random(1)
     long = "".join(rng.choices("abcdefghijklmnop", k=2_300_000))
