@@ -9,12 +9,13 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tessera.functions.messages import _TEXT_AFTER_BRACE, decode_json
 from tessera.functions.text import to_double
 from tessera.operators.rules import match_rules
+from tessera.plans import results as R
 from tessera.plans import sensors
 from tessera.plans.medal_log import log_freshness
 from tessera.plans.retail import as_text
 from tessera.sources.files import csv_scan
-from tessera.sources.topics import (MESSAGE_SCHEMA, Topic, kafka_read_options, kafka_write_options, kept_start, message_rows, read_topic,
-                                    read_topics, write_messages)
+from tessera.sources.topics import (MESSAGE_SCHEMA, Topic, exported_topic, kafka_read_options, kafka_write_options, kept_start, message_rows,
+                                    read_topic, read_topics, write_messages)
 from tessera.streaming.jobs import MEASURE_TYPE
 
 
@@ -58,6 +59,20 @@ def _topic(spark, path, name, times):
     return Topic(name, path=str(path))
 
 
+def test_an_exported_topic_is_one_file_or_a_folder_of_files(spark, tmp_path):
+    rows = [(None, bytearray(b'{"sport": "Judo"}'), R.RESULT_TOPIC, 0, i, datetime(2026, 1, 1, tzinfo=UTC), 0) for i in range(6)]
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    messages.repartition(3).write.parquet(str(tmp_path / "many" / "result_messages.parquet"))
+    messages.coalesce(1).write.parquet(str(tmp_path / "written"))
+    (tmp_path / "one").mkdir()
+    next((tmp_path / "written").glob("part-*")).rename(tmp_path / "one" / "result_messages.parquet")
+    for folder in ("many", "one"):
+        tables = str(tmp_path / folder)
+        messages.limit(1).write.parquet(f"{tables}/other_messages.parquet")
+        assert read_topic(spark, exported_topic(R.RESULT_TOPIC, tables + "/", "result_messages")).count() == 6
+        assert sorted(r.offset for r in R.run_decode_result_messages(spark, tables).collect()) == list(range(6))
+
+
 def test_topics_at_two_locations_and_start_times(spark, tmp_path):
     old, new = datetime(2026, 1, 1, tzinfo=UTC), datetime.now(UTC) + timedelta(days=1)
     topics = [_topic(spark, tmp_path / "a", "a", [old, new]), _topic(spark, tmp_path / "b", "b", [old])]
