@@ -16,7 +16,7 @@ from tessera.plans.retail import as_text
 from tessera.sources.files import csv_scan
 from tessera.sources.topics import (MESSAGE_SCHEMA, Topic, exported_topic, kafka_read_options, kafka_write_options, kept_start, message_rows,
                                     read_topic, read_topics, write_messages)
-from tessera.streaming.jobs import MEASURE_TYPE
+from tessera.streaming.jobs import MEASURE_TYPE, run_stream_medal_counts
 
 
 def test_only_single_json_objects_are_accepted(spark):
@@ -71,6 +71,7 @@ def test_an_exported_topic_is_one_file_or_a_folder_of_files(spark, tmp_path):
         messages.limit(1).write.parquet(f"{tables}/other_messages.parquet")
         assert read_topic(spark, exported_topic(R.RESULT_TOPIC, tables + "/", "result_messages")).count() == 6
         assert sorted(r.offset for r in R.run_decode_result_messages(spark, tables).collect()) == list(range(6))
+        assert [tuple(r) for r in run_stream_medal_counts(spark, tables).collect()] == [("No medal", 6)]
 
 
 def test_topics_at_two_locations_and_start_times(spark, tmp_path):
