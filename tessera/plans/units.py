@@ -127,9 +127,9 @@ FROM mix JOIN busy ON mix.unit_id IS NOT DISTINCT FROM busy.unit_id
 """
 
 CALL_RESPONSE_TIMES_SQL = """
-WITH c AS (SELECT battalion, call_type, (epoch_us(min(dispatched_at)) - epoch_us(min(received_at))) / 1000000 AS wait
+WITH c AS (SELECT battalion, call_type, epoch_us(min(dispatched_at)) - epoch_us(min(received_at)) AS us, us / 1000000 AS wait
            FROM unit_calls GROUP BY call_number, battalion, call_type)
 SELECT battalion, call_type, count(*) AS calls, count(*) FILTER (WHERE wait IS NULL) AS never_dispatched,
-       avg(wait) AS avg_wait, quantile_cont(wait, 0.5) AS median_wait, quantile_cont(wait, 0.9) AS p90_wait
+       CAST(sum(us) AS DOUBLE) / count(us) / 1000000 AS avg_wait, quantile_cont(wait, 0.5) AS median_wait, quantile_cont(wait, 0.9) AS p90_wait
 FROM c GROUP BY battalion, call_type
 """
