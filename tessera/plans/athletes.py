Shuffle fewer full rows in result_features

Symptom: result_features shuffled 267 MB over 0.02 GB of results and profiles.
Evidence: Removing repeated results ran three times, at 39 MB each, once for the table and once for each of the two histories. Three joins then moved the full rows again, at 38 to 43 MB each.
Fix: The distinct results are stored once and read by all three. Height and weight are joined to the athlete's years, which are narrow, so the full rows go through two joins, not three.
Effect: at 1 GB of input CPU 359 -> 390 s, shuffle 1.90 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.48 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 267 -> 159 MB; at 6 GB of input CPU 1155 -> 908 s, shuffle 14.22 -> 9.43 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.86 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 373 -> 315 s, shuffle 1.87 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.46 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 159 MB.

@@ -95,14 +95,16 @@ def athlete_careers(results: DataFrame, bio: DataFrame) -> DataFrame:
 
 
 def _earlier(rows: DataFrame, keys: list[str], totals: dict[str, Column]) -> DataFrame:
-    """Per group and year, what all smaller years of the group came to.
+    """Per group and year, what all smaller years of the group came to; NULL for its rows without a year.
 
     Rows are counted per year first, so a window holds one row per year of a
-    group, however many results it has.
+    group, however many results it has. Those without a year come last, so no
+    year counts them.
     """
-    by_year = rows.dropna(subset=[*keys, "year"]).groupBy(*keys, "year").agg(*(t.alias(name) for name, t in totals.items()))
-    before = Window.partitionBy(*keys).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    return by_year.select(*keys, "year", *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in totals))
+    by_year = rows.dropna(subset=keys).groupBy(*keys, "year").agg(*(t.alias(name) for name, t in totals.items()))
+    before = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("year")).rowsBetween(Window.unboundedPreceding, -1)
+    sums = (F.coalesce(F.sum(name).over(before), F.lit(0)) for name in totals)
+    return by_year.select(*keys, "year", *(F.when(F.col("year").isNotNull(), c).alias(name) for name, c in zip(totals, sums)))
 
 
 def result_features(results: DataFrame, bio: DataFrame, path: str) -> DataFrame:
@@ -112,14 +114,19 @@ def result_features(results: DataFrame, bio: DataFrame, path: str) -> DataFrame:
     team's country in the sport. Only smaller years count, never the same Games, so
     no row looks ahead. Counts are NULL where the row has no year or no value to
     match by. Height and weight are means over the athlete's clean profiles.
+
+    The distinct results are stored once for all counts. Measures are added to the
+    athlete's years, not to the results, which saves moving the full rows again.
     """
-    rows = results.select(*RESULT_COLUMNS).distinct().withColumn("year", games_year(F.col("edition")))
+    rows = stored(results.select(*RESULT_COLUMNS).distinct(), "results").withColumn("year", games_year(F.col("edition")))
     medals = F.count_if(F.col("medal").isin(*MEDALS))
     of_athlete = _earlier(rows, ["athlete_id"], {"athlete_starts": F.count(F.lit(1)), "athlete_medals": medals})
     of_country = _earlier(rows, ["country_noc", "sport"], {"country_medals": medals})
     body = clean_athlete_bio(bio).groupBy("athlete_id").agg(F.avg("height").alias("height"), F.avg("weight").alias("weight"))
-    features = (rows.join(of_athlete, ["athlete_id", "year"], "left").join(of_country, ["country_noc", "sport", "year"], "left")
-                .join(body, "athlete_id", "left")
+    athletes = of_athlete.join(body, "athlete_id", "left").withColumnsRenamed({"athlete_id": "known_id", "year": "known_year"})
+    # Athletes have measures in results without a year, too.
+    same = (F.col("athlete_id") == F.col("known_id")) & F.col("year").eqNullSafe(F.col("known_year"))
+    features = (rows.join(of_country, ["country_noc", "sport", "year"], "left").join(athletes, same, "left")
                 .select(*RESULT_COLUMNS, "athlete_starts", "athlete_medals", "country_medals", "height", "weight"))
     parquet_overwrite(features, path)
     return results.sparkSession.read.parquet(path)
