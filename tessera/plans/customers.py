Shuffle each user's scores once in recommend_products

Symptom: recommend_products shuffled 181 MB (189 MB read) over 700,000 purchases of 0.01 GB.
Evidence: Scores were shuffled by user and product to sum them (29 MB), joined to the purchases to drop what a user had bought (6 MB), and shuffled again by user to rank them (27 MB).
Fix: Offers and bought products go by user in one shuffle of 32 MB. Sums, removal and ranks are windows over it, which sort and can spill, in place of a hash table.
Effect: at 1 GB of input CPU 441 -> 399 s, shuffle 1.54 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 621 -> 554 MB; at 6 GB of input CPU 1590 -> 1280 s, shuffle 8.55 -> 4.74 GB, spill 3.72 -> 0.04 GB, read 1.39 -> 1.39 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 919 -> 1007 MB; with hot keys, at 1 GB of input CPU 332 -> 444 s, shuffle 1.17 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 5 -> 12 s, peak JVM execution memory of a task 520 -> 419 MB.

@@ -77,11 +77,16 @@ def recommend_products(purchases: DataFrame, n: int = 5, k: int = 5) -> DataFram
     baskets(purchases).write.parquet(work)
     bought = spark.read.parquet(work)
     pointers = _also_bought(bought, k).select("product_id", "other_product_id", F.col("similarity").cast("decimal(20,18)").alias("similarity"))
-    scores = (bought.join(pointers, "product_id").groupBy("user_id", F.col("other_product_id").alias("product_id"))
-              .agg(F.round(F.sum("similarity"), 6).cast("double").alias("score"))
-              .join(bought, ["user_id", "product_id"], "left_anti"))
+    offers = bought.join(pointers, "product_id").select("user_id", F.col("other_product_id").alias("product_id"), "similarity")
+    own = bought.select("user_id", "product_id", F.lit(None).cast("decimal(20,18)").alias("similarity"))
+    # One shuffle by user serves the sums, the removal of what they bought (rows without a similarity) and the ranks.
+    # A user has at most k offers for each product they bought. Repeats of an offer share a rank and are merged last.
+    same = Window.partitionBy("user_id", "product_id")
+    scores = (offers.union(own).repartition("user_id")
+              .withColumn("score", F.round(F.sum("similarity").over(same), 6).cast("double"))
+              .withColumn("bought", F.count_if(F.col("similarity").isNull()).over(same)).where("bought = 0"))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select("user_id", "rank", "product_id", "score")
+    return scores.withColumn("rank", F.dense_rank().over(best)).where(F.col("rank") <= n).select("user_id", "rank", "product_id", "score").distinct()
 
 
 def buyer_retention(purchases: DataFrame) -> DataFrame:

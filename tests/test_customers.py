@@ -2,6 +2,7 @@
 
 import datetime
 import random
+import re
 
 import pytest
 
@@ -39,6 +40,24 @@ def test_similar_products_and_recommendations_by_hand(spark):
     assert offers == {(1, 1): (30, 0.666667), (3, 1): (10, 0.333333), (3, 2): (20, 0.333333)}
 
 
+def test_products_that_several_others_point_to_are_ranked_once(spark):
+    baskets = {1: (1, 2), 2: (1, 2, 3, 4), 3: (1, 2, 3, 4), 4: (5, 6), 5: (5,), 6: ()}
+    table = bought(spark, [(u, p) for u, products in baskets.items() for p in products] * 2 + [(None, 1), (7, None)])
+    offers = customers.recommend_products(table, n=1)
+    # Products 1 and 2 both point to 3 and 4, each with 2 common buyers out of 3; the tie goes to 3.
+    assert sorted(tuple(r) for r in offers.collect()) == [(1, 1, 3, 1.333333), (5, 1, 6, 0.5)]
+    more = customers.recommend_products(table, n=5)
+    assert sorted(tuple(r) for r in more.collect()) == [(1, 1, 3, 1.333333), (1, 2, 4, 1.333333), (5, 1, 6, 0.5)]
+    assert customers.recommend_products(table.limit(0)).count() == 0
+
+
+def test_all_scores_of_a_user_are_shuffled_once(spark):
+    offers = customers.recommend_products(bought(spark, [(1, 1), (1, 2), (2, 1)]))
+    plan = offers._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\w+, \d+\), REPARTITION_BY_COL", plan)) == 1
+    assert not re.search(r"Exchange hashpartitioning\(user_id#\w+, (other_)?product_id", plan)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_segments_are_whole_and_users_are_nearest_to_their_own(spark, scale):
     found = customers.run_customer_segments(spark, data_dir(scale)).cache()
